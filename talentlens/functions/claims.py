@@ -60,7 +60,7 @@ def years_as_int(c: str | Column) -> Column:
 def snapshot_date(source_file: str | Column) -> Column:
     """Date named in an upload's file name; NULL for an undated file."""
     text = F.regexp_extract(_col(source_file), SNAPSHOT_PATTERN, 1)
-    return F.when(text != "", F.try_to_date(text, F.lit("yyyyMMdd")))
+    return F.when(text != "", F.try_to_date(text, "yyyyMMdd"))
 
 
 def is_dated_file(source_file: str | Column) -> Column:

@@ -1,5 +1,6 @@
 """Comparing Spark results with reference SQL run in DuckDB."""
 
+import datetime
 import math
 
 import pandas as pd
@@ -32,12 +33,23 @@ def _same(a, b, tol):
     return a == b
 
 
+def _plain(v):
+    if _missing(v):
+        return None
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day)
+    return v.item() if hasattr(v, "item") else v
+
+
 def rows_of(pdf: pd.DataFrame, columns):
     pdf = _normalize(pdf)[list(columns)]
     rows = []
     for rec in pdf.itertuples(index=False, name=None):
-        rows.append(tuple(None if _missing(v) else (v.item() if hasattr(v, "item") else v)
-                          for v in rec))
+        rows.append(tuple(_plain(v) for v in rec))
     return rows
 
 
