@@ -62,8 +62,12 @@ def score_claims(df: DataFrame, levels: dict[str, int] | None = None,
 
 
 def prepare_claims(raw: DataFrame, levels: dict[str, int] | None = None) -> DataFrame:
-    """Normalise, drop NULL keys and score, without deduplicating."""
-    return raw.transform(normalize_claims).transform(drop_null_keys).transform(
+    """Drop NULL keys, normalise and score, without deduplicating.
+
+    Trimming and upper-casing keep NULLs NULL, so the key filter runs first,
+    on the raw columns, where it is pushed into the scan.
+    """
+    return raw.transform(drop_null_keys).transform(normalize_claims).transform(
         lambda d: score_claims(d, levels))
 
 
@@ -84,6 +88,43 @@ def deduplicate_claims(df: DataFrame, keys=CLAIM_KEYS, order=SURVIVOR_ORDER) ->
     return out.select(*cols).select(*[c for c in df.columns])
 
 
+# Bit layout of a packed (score, years) pair: the score above bit 33, then the
+# years shifted to be positive, with 0 standing for NULL years.
+_YEARS_BITS = 33
+_YEARS_OFFSET = (1 << 31) + 1
+
+
+def survivor_scores(prepared: DataFrame, keys=CLAIM_KEYS) -> DataFrame:
+    """The survivor's ``proficiency_score`` and ``years_experience`` for every key.
+
+    The survivor order starts with (score, years), so the survivor's pair is
+    the greatest pair of the key. Packed into one long, that is a plain
+    ``max`` in a hash aggregation over four columns, instead of a sort-based
+    aggregation of whole rows; reports that need no other survivor column use
+    this path.
+    """
+    years = F.col("years_experience").cast("long")
+    packed = (F.col("proficiency_score").cast("long") * F.lit(1 << _YEARS_BITS)
+              + F.coalesce(years + F.lit(_YEARS_OFFSET), F.lit(0)))
+    best = prepared.groupBy(*keys).agg(F.max(packed).alias("_packed"))
+    low = F.pmod(F.col("_packed"), F.lit(1 << _YEARS_BITS))
+    return best.select(
+        *keys,
+        F.floor(F.col("_packed") / F.lit(1 << _YEARS_BITS)).cast("int").alias("proficiency_score"),
+        F.when(low > 0, low - F.lit(_YEARS_OFFSET)).cast("int").alias("years_experience"),
+    )
+
+
+def clean_scores(raw: DataFrame, levels: dict[str, int] | None = None) -> DataFrame:
+    """Cleaned claims reduced to ``(employee_id, skill, proficiency_score, years_experience)``.
+
+    Equal to those four columns of :func:`clean_skills`, computed without
+    carrying names, departments or load metadata through the shuffle.
+    """
+    cols = [c for c in ("employee_id", "skill", "proficiency", "years_experience") if c in raw.columns]
+    return survivor_scores(prepare_claims(raw.select(*cols), levels))
+
+
 def clean_skills(raw: DataFrame, levels: dict[str, int] | None = None,
                  keep_extra: bool = False) -> DataFrame:
     """The whole ETL over raw claims: one cleaned row per (employee_id, skill).

@@ -23,7 +23,8 @@ def employee_skill_matrix(claims: DataFrame, skills: list[str] | None = None,
 
     ``claims`` has one row per (employee_id, skill). Every employee in it gets a
     row, holding the skills or not; a skill the employee lacks scores ``fill``.
-    ``department`` is the employee's greatest non-NULL department. The pivot is
+    ``department`` is the employee's greatest non-NULL department, when the
+    claims carry departments. The pivot is
     written as conditional aggregates in one grouped pass, one shuffle on
     ``employee_id``.
     """
@@ -31,7 +32,7 @@ def employee_skill_matrix(claims: DataFrame, skills: list[str] | None = None,
     names = [score_column(s) for s in skills]
     if len(set(names)) != len(names):
         raise ValueError(f"skills {skills} give clashing score columns {names}")
-    aggs = [F.max("department").alias("department")]
+    aggs = [F.max("department").alias("department")] if "department" in claims.columns else []
     for skill, name in zip(skills, names):
         value = F.max(F.when(F.col("skill") == F.lit(skill), F.col("proficiency_score")))
         if fill is not None:

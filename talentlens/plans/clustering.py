@@ -17,7 +17,7 @@ from talentlens.operators import kmeans as km
 from talentlens.operators import matrix, reports
 from talentlens.operators import silhouette as sil
 from talentlens.plans.assessment_reports import current_assessment_table
-from talentlens.plans.etl import clean_claims
+from talentlens.plans.etl import scored_claims
 from talentlens.plans.skill_reports import skill_profile
 from talentlens.schemas import ASSESSMENT_SCORE_COLUMNS, PROFILE_FEATURES
 
@@ -170,7 +170,7 @@ def _cluster_score_table(scores: DataFrame, id_col: str, k: int, out_col: str) -
 
 def cluster_employees(spark: SparkSession, tables_dir: str, k: int = 2) -> DataFrame:
     """K-Means (k = 2) of employees on their claimed critical-skill scores (0 if unclaimed)."""
-    wide = matrix.employee_skill_matrix(clean_claims(spark, tables_dir), fill=0)
+    wide = matrix.employee_skill_matrix(scored_claims(spark, tables_dir), fill=0)
     return _cluster_score_table(wide, "employee_id", k, "cluster")
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from talentlens.operators.cleaning import clean_skills, prepare_claims
+from talentlens.operators.cleaning import clean_scores, clean_skills, prepare_claims
 from talentlens.schemas import SKILL_RECORDS_SCHEMA
 from talentlens.session import scratch_path
 from talentlens.sources.tables import register_path, table_path
@@ -81,6 +81,15 @@ def clean_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_skills(raw_claims(spark, tables_dir))
 
 
+def scored_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned claims' keys, score and years only: ``(employee_id, skill, score, years)``.
+
+    Reports that need nothing else read this instead of the full table: it
+    reads four columns and deduplicates with a hash aggregation.
+    """
+    return clean_scores(raw_claims(spark, tables_dir))
+
+
 def prepared_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised, keyed and scored claims, before deduplication."""
     return prepare_claims(raw_claims(spark, tables_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from talentlens.operators import gaps, reports
-from talentlens.plans.etl import clean_claims
+from talentlens.plans.etl import clean_claims, scored_claims
 from talentlens.plans.gap_reports import GAP_PRIORITY_SQL, current_staffing_targets
 from talentlens.plans.skill_model import run_skill_clustering
 from talentlens.schemas import CLAIMS_SCHEMA
@@ -51,7 +51,7 @@ def export_gap_report(prioritised: DataFrame, path: str) -> DataFrame:
 
 def gap_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The prioritised skill gap table, exported as CSV and read back."""
-    prioritised = gaps.gap_priority(gaps.skill_gaps(clean_claims(spark, tables_dir),
+    prioritised = gaps.gap_priority(gaps.skill_gaps(scored_claims(spark, tables_dir),
                                                     current_staffing_targets(spark, tables_dir)))
     return export_gap_report(prioritised, scratch_path(spark, "gap_report") + "/skill_gaps.csv")
 
@@ -94,6 +94,6 @@ def refresh_dashboard(spark: SparkSession, claims: DataFrame, targets: DataFrame
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh the dashboard's data from a tables folder; returns the headline row."""
-    claims = clean_claims(spark, tables_dir)
+    claims = scored_claims(spark, tables_dir)
     targets = spark.read.parquet(f"{tables_dir.rstrip('/')}/staffing_targets.parquet")
     return refresh_dashboard(spark, claims, targets, scratch_path(spark, "dashboard")).headline

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from talentlens.operators import gaps
-from talentlens.plans.etl import CLEAN_CLAIMS_SQL, clean_claims
+from talentlens.plans.etl import CLEAN_CLAIMS_SQL, clean_claims, scored_claims
 from talentlens.sources.tables import read_skill_requests, read_staffing_targets
 
 CURRENT_STAFFING_TARGETS_SQL = """
@@ -88,7 +88,7 @@ def current_staffing_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def skill_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Company-wide required headcount against holders at the required level."""
-    return gaps.skill_gaps(clean_claims(spark, tables_dir), current_staffing_targets(spark, tables_dir))
+    return gaps.skill_gaps(scored_claims(spark, tables_dir), current_staffing_targets(spark, tables_dir))
 
 
 def gap_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def department_skill_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def critical_skill_shortfall(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default critical skills that fewer than three employees hold."""
-    return gaps.critical_skill_shortfall(clean_claims(spark, tables_dir))
+    return gaps.critical_skill_shortfall(scored_claims(spark, tables_dir))
 
 
 def request_shortfall_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from talentlens.operators import profiles, reports
-from talentlens.plans.etl import CLEAN_CLAIMS_SQL, PREPARED_CLAIMS_SQL, clean_claims, prepared_claims
+from talentlens.plans.etl import (
+    CLEAN_CLAIMS_SQL,
+    PREPARED_CLAIMS_SQL,
+    clean_claims,
+    prepared_claims,
+    scored_claims,
+)
 
 DEFAULT_DEPARTMENT = "Platform Engineering"
 
@@ -34,7 +40,7 @@ GROUP BY skill
 
 def skill_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per skill: distinct holders, mean proficiency score and mean years."""
-    return profiles.skill_profile(clean_claims(spark, tables_dir), keys_unique=True)
+    return profiles.skill_profile(scored_claims(spark, tables_dir), keys_unique=True)
 
 
 def skill_profile_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,7 +50,7 @@ def skill_profile_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_skill_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based distinct holders per skill, for very large claim tables."""
-    return profiles.approx_skill_holders(clean_claims(spark, tables_dir))
+    return profiles.approx_skill_holders(scored_claims(spark, tables_dir))
 
 
 def department_skill_profile(spark: SparkSession, tables_dir: str,
@@ -129,7 +135,7 @@ FROM ({LENGTH_LABELLED_PROFILE_SQL}) l
 
 def skill_distribution(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """Skills ranked by holders with their workforce share; the top ``n`` ranks."""
-    return reports.skill_distribution(clean_claims(spark, tables_dir), n)
+    return reports.skill_distribution(scored_claims(spark, tables_dir), n)
 
 
 def team_composition(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,7 +145,7 @@ def team_composition(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def proficiency_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each skill's holders spread over the proficiency scores."""
-    return reports.proficiency_mix(clean_claims(spark, tables_dir))
+    return reports.proficiency_mix(scored_claims(spark, tables_dir))
 
 
 def search_skills(spark: SparkSession, tables_dir: str, text: str = SEARCH_TEXT,
@@ -160,7 +166,7 @@ def length_labelled_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def headline_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard's headline numbers over the stand-in labelling."""
-    claims = clean_claims(spark, tables_dir)
+    claims = scored_claims(spark, tables_dir)
     labels = reports.length_mod_labels(claims.select("skill").distinct())
     return reports.headline_metrics(claims, labels)
 
