@@ -1,6 +1,4 @@
-from pyspark.sql import functions as F
-
-from talentlens.operators.cleaning import clean_skills, prepare_claims
+from talentlens.operators.cleaning import clean_scores, clean_skills, prepare_claims
 from talentlens.operators.profiles import skill_profile, skill_profile_rows
 from talentlens.schemas import RAW_CSV_SCHEMA
 
@@ -87,9 +85,8 @@ def test_cleaning_plan_is_jvm_only_with_pushed_filters(spark, small_dir):
     assert "IsNotNull(employee_id)" in plan and "IsNotNull(skill)" in plan
 
 
-def test_profile_prunes_columns(spark, small_dir):
+def test_score_only_path_prunes_and_hash_aggregates(spark, small_dir):
     raw = spark.read.parquet(f"{small_dir}/skill_records.parquet")
-    plan = skill_profile(clean_skills(raw).select("employee_id", "skill", "proficiency_score"),
-                         keys_unique=True)._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema" in plan and "loaded_at" in plan
-    assert F.col("skill") is not None
+    plan = skill_profile(clean_scores(raw), keys_unique=True)._jdf.queryExecution().executedPlan().toString()
+    assert "loaded_at" not in plan and "source_file" not in plan and "department" not in plan
+    assert "SortAggregate" not in plan and "HashAggregate" in plan
