@@ -7,19 +7,17 @@ yields every candidate pair near enough to matter, never far pairs. Copies of
 a vector are collapsed into one weighted point first.
 
 A skill is *core* when at least ``min_samples`` skills (itself included) lie
-within ``eps``. Connected groups of cores form clusters: each core starts with
-its smallest skill name as label, and labels flow to the minimum over core
-neighbours until nothing changes (Ester et al., 1996, with label propagation
-for the connected components). Clusters are numbered in order of their
-smallest core skill; a non-core skill near a core joins the lowest-numbered
-such cluster, and every other skill is noise, ``-1``.
+within ``eps``. Connected groups of cores form clusters (Ester et al., 1996),
+found by label propagation with pointer jumping. Clusters are numbered in
+order of their smallest core skill; a non-core skill near a core joins the
+lowest-numbered such cluster, and every other skill is noise, ``-1``.
 """
 
 from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 
@@ -32,6 +30,32 @@ def _squared_distance(x: Column, y: Column) -> Column:
     return F.aggregate(F.zip_with(x, y, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v)
 
 
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(pid, label)``: each node labelled with the smallest node id of its component.
+
+    Min-label propagation with pointer jumping: every round a node takes the
+    smallest label among itself and its neighbours, then the label of that
+    label. Rounds grow with the logarithm of the component diameter rather than
+    the diameter. Each round's labels are checkpointed, and the number of
+    changed labels is observed while writing, so a round is one job.
+    """
+    labels = nodes.select("pid", F.col("pid").alias("label")).checkpoint(eager=True)
+    both = edges.unionByName(edges.select(F.col("pid2").alias("pid"), F.col("pid").alias("pid2"))).distinct()
+    both = both.checkpoint(eager=True)
+    while True:
+        seen = both.join(labels.select(F.col("pid").alias("pid2"), F.col("label").alias("nl")), "pid2")
+        hop = labels.join(seen.groupBy("pid").agg(F.min("nl").alias("nl")), "pid", "left").select(
+            "pid", F.least("label", F.coalesce("nl", "label")).alias("hop"))
+        jumped = hop.join(hop.select(F.col("pid").alias("hop"), F.col("hop").alias("hop2")), "hop", "left")
+        new = jumped.select("pid", F.least("hop", F.coalesce("hop2", "hop")).alias("label"))
+        compared = new.join(labels.select("pid", F.col("label").alias("old")), "pid")
+        changes = Observation("label_changes")
+        step = compared.observe(changes, F.count_if(F.col("label") != F.col("old")).alias("n"))
+        labels = step.select("pid", "label").checkpoint(eager=True)
+        if not changes.get["n"]:
+            return labels
+
+
 def dbscan(df: DataFrame, eps: float = 0.5, min_samples: int = 5, key: str = "skill",
            features_col: str = "features") -> DataFrame:
     """Rows ``(key, cluster_id, is_core)``: the density cluster of every row, -1 for noise."""
@@ -54,24 +78,14 @@ def dbscan(df: DataFrame, eps: float = 0.5, min_samples: int = 5, key: str = "sk
     density = pairs.groupBy("pid").agg(F.sum("w2").alias("density"))
     flags = points.join(density, "pid").withColumn("core", F.col("density") >= min_samples)
     flags = flags.select("pid", "rep", "core").checkpoint(eager=True)
-    cores = flags.where("core").select("pid", F.col("rep").alias("label"))
+    cores = flags.where("core").select("pid", "rep")
     core_ids = cores.select(F.col("pid").alias("pid2"))
     edges = pairs.join(core_ids.select(F.col("pid2").alias("pid")), "pid").join(core_ids, "pid2").select(
         "pid", "pid2").where(F.col("pid") != F.col("pid2")).checkpoint(eager=True)
-    labels = cores.checkpoint(eager=True)
-    while True:
-        incoming = edges.join(labels.select(F.col("pid").alias("pid2"), F.col("label").alias("nl")), "pid2")
-        best = incoming.groupBy("pid").agg(F.min("nl").alias("nl"))
-        updated = labels.join(best, "pid", "left").select(
-            "pid", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-            (F.col("nl") < F.col("label")).alias("changed"))
-        updated = updated.checkpoint(eager=True)
-        if updated.where(F.col("changed")).isEmpty():
-            labels = updated.select("pid", "label")
-            break
-        labels = updated.select("pid", "label")
-    numbering = labels.select("label").distinct().withColumn(
-        "cluster_id", (F.dense_rank().over(Window.orderBy("label")) - 1).cast("int"))
+    labels = connected_components(cores.select("pid"), edges)
+    names = labels.join(cores, "pid").groupBy("label").agg(F.min("rep").alias("name"))
+    numbering = names.withColumn(
+        "cluster_id", (F.dense_rank().over(Window.orderBy("name")) - 1).cast("int")).select("label", "cluster_id")
     core_cluster = labels.join(numbering, "label").select("pid", "cluster_id")
     border = (pairs.join(flags.where(~F.col("core")).select("pid"), "pid")
               .join(core_cluster.select(F.col("pid").alias("pid2"), F.col("cluster_id").alias("nc")), "pid2")
