@@ -21,6 +21,18 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return left.join(F.broadcast(right), _SCALAR_KEY).drop(_SCALAR_KEY)
 
 
+def shared(df: DataFrame) -> DataFrame:
+    """Materialise a small intermediate that several branches of a plan read.
+
+    Spark re-evaluates a sub-plan for every branch that uses it; when that
+    sub-plan scans and deduplicates the claims, doing it twice doubles the most
+    expensive stage. The intermediate (an aggregate, far smaller than the
+    claims) is written once to the checkpoint folder and read back by every
+    branch, which also cuts the lineage.
+    """
+    return df.checkpoint(eager=True)
+
+
 def top_n_per_group(df: DataFrame, group_cols, order_cols: list[Column], n: int,
                     salt_buckets: int = 32, salt_col: str | Column | None = None,
                     position_col: str = "_pos") -> DataFrame:

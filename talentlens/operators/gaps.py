@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from talentlens.functions.claims import PROFICIENCY_LEVELS, clean_label, clean_text, proficiency_score
+from talentlens.operators.common import shared
 
 PRIORITY_BANDS = {"high": 5, "medium": 3, "low": 1}
 
@@ -126,7 +127,9 @@ def request_shortfall_batch(claims: DataFrame, requests: DataFrame,
 
     Requests are exploded to one row per (request, cleaned skill). Company-wide
     requests join holder counts per skill; department requests join counts per
-    (department, skill). Both count tables are pre-aggregated from the claims.
+    (department, skill). Both count tables come from one pre-aggregation of
+    the claims; a request's rows agree on threshold and scope, so a plain
+    ``distinct`` removes repeated skills.
     """
     asked = requests.select(
         "request_id",
@@ -136,16 +139,19 @@ def request_shortfall_batch(claims: DataFrame, requests: DataFrame,
         F.explode(F.col("skill_categories")).alias("category"),
     ).where(F.col("threshold") > 0).select(
         "request_id", "threshold", "scope", clean_label("category").alias("skill"),
-    ).where(F.col("skill").isNotNull()).dropDuplicates(["request_id", "skill"])
-    per_skill = claims.groupBy("skill").agg(F.count(F.lit(1)).alias("_all"))
-    per_dept = claims.where(F.col("department").isNotNull()).groupBy(
-        F.col("department").alias("scope"), "skill").agg(F.count(F.lit(1)).alias("_dept"))
-    company = asked.where(F.col("scope").isNull()).join(per_skill, "skill", "left").withColumn(
-        "holders", F.col("_all")).drop("_all")
-    local = asked.where(F.col("scope").isNotNull()).join(per_dept, ["scope", "skill"], "left").withColumn(
-        "holders", F.col("_dept")).drop("_dept")
-    both = company.unionByName(local).withColumn(
-        "holders", F.coalesce(F.col("holders"), F.lit(0)).cast("long"))
-    return both.where(F.col("holders") < F.col("threshold")).select(
+    ).where(F.col("skill").isNotNull()).distinct()
+    # One pass over the claims: holders per (department, skill), NULL department
+    # included; company-wide counts are sums of those small rows.
+    per_dept = shared(claims.groupBy(F.col("department").alias("scope"), "skill").agg(
+        F.count(F.lit(1)).alias("holders")))
+    # Counts keyed by (scope, skill): a NULL scope is the company-wide count,
+    # the sum over every department (NULL department included).
+    company = per_dept.groupBy("skill").agg(F.sum("holders").alias("holders")).select(
+        F.lit(None).cast("string").alias("scope"), "skill", "holders")
+    counts = company.unionByName(per_dept.where(F.col("scope").isNotNull()))
+    joined = asked.join(counts, (asked["skill"] == counts["skill"]) & asked["scope"].eqNullSafe(counts["scope"]),
+                        "left").select(asked["request_id"], asked["skill"], asked["threshold"],
+                                       F.coalesce(counts["holders"], F.lit(0)).cast("long").alias("holders"))
+    return joined.where(F.col("holders") < F.col("threshold")).select(
         F.col("request_id").cast("long"), "skill", "holders", "threshold",
         (F.col("holders") == 0).alias("missing"))

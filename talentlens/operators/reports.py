@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentlens.functions.claims import clean_label, rounded_mean
-from talentlens.operators.common import attach_scalars, rank_desc, top_n_per_group
+from talentlens.operators.common import attach_scalars, rank_desc, shared, top_n_per_group
 
 
 def skill_distribution(claims: DataFrame, n: int | None = 20) -> DataFrame:
@@ -21,10 +21,13 @@ def skill_distribution(claims: DataFrame, n: int | None = 20) -> DataFrame:
 
     ``claims`` has one row per (employee_id, skill), so holders are a plain
     count. ``rank`` is 1 + the number of skills with more holders: ties share a
-    rank and every skill tied at the cut is kept.
+    rank and every skill tied at the cut is kept. Holders per skill and the
+    distinct employees come from one grouping-sets pass, materialised once.
     """
-    per_skill = claims.groupBy("skill").agg(F.count(F.lit(1)).alias("holders"))
-    workforce = claims.agg(F.count_distinct("employee_id").alias("_workforce"))
+    sets = shared(claims.groupingSets([["skill"], ["employee_id"]], "skill", "employee_id").agg(
+        F.grouping_id().alias("_set"), F.count(F.lit(1)).alias("holders")))
+    per_skill = sets.where(F.col("_set") == 1).select("skill", "holders")
+    workforce = sets.where(F.col("_set") == 2).agg(F.count(F.lit(1)).alias("_workforce"))
     ranked = rank_desc(per_skill, "holders", "rank", max_rank=n)
     return attach_scalars(ranked, workforce).select(
         "skill",
@@ -39,15 +42,24 @@ def team_composition(claims: DataFrame) -> DataFrame:
 
     ``claims`` has one row per (employee_id, skill). A NULL department is a
     group of its own; an employee listed under two departments counts in both.
-    The headcount table has one row per department, so Spark broadcasts it when
-    its measured size allows and shuffles otherwise.
+    One grouping-sets aggregation yields both the (department, skill) counts
+    and the distinct (department, employee) pairs; it is materialised once, so
+    the claims are read and shuffled once, and headcounts are counted from
+    the pairs.
     """
-    dept_skill = claims.groupBy("department", "skill").agg(
+    sets = claims.groupingSets(
+        [["department", "skill"], ["department", "employee_id"]], "department", "skill", "employee_id",
+    ).agg(
+        F.grouping_id().alias("_set"),
         F.count(F.lit(1)).alias("holders"),
         F.avg("proficiency_score").alias("avg_proficiency"),
     )
-    headcount = claims.groupBy(F.col("department").alias("_dept")).agg(
-        F.count_distinct("employee_id").alias("headcount"))
+    sets = shared(sets)
+    # grouping_id is 1 for (department, skill) rows (employee_id rolled up)
+    # and 2 for (department, employee_id) rows (skill rolled up).
+    dept_skill = sets.where(F.col("_set") == 1).select("department", "skill", "holders", "avg_proficiency")
+    headcount = sets.where(F.col("_set") == 2).groupBy(F.col("department").alias("_dept")).agg(
+        F.count(F.lit(1)).alias("headcount"))
     joined = dept_skill.join(headcount, dept_skill["department"].eqNullSafe(headcount["_dept"]))
     return joined.select(
         "department", "skill",
@@ -74,15 +86,25 @@ def proficiency_mix(claims: DataFrame) -> DataFrame:
     )
 
 
-def headline_metrics(claims: DataFrame, labelled_skills: DataFrame) -> DataFrame:
-    """Skills, clusters, employees and mean proficiency (to one decimal) in one row."""
-    people = claims.agg(
+def headline_metrics(claims: DataFrame, labelled_skills: DataFrame | None = None,
+                     cluster_of_skill=None) -> DataFrame:
+    """Skills, clusters, employees and mean proficiency (to one decimal) in one row.
+
+    Clusters come from ``labelled_skills`` (a ``cluster_id`` per skill), or,
+    for a labelling that is a function of the skill name, from the column
+    expression ``cluster_of_skill`` evaluated in the same pass over the claims.
+    """
+    aggs = [
         F.count_distinct("skill").alias("total_skills"),
         F.count_distinct("employee_id").alias("total_employees"),
         rounded_mean(F.sum("proficiency_score"), F.count("proficiency_score"), 1).alias("avg_proficiency"),
-    )
-    clusters = labelled_skills.agg(F.count_distinct("cluster_id").alias("total_clusters"))
-    return attach_scalars(people, clusters).select(
+    ]
+    if cluster_of_skill is not None:
+        people = claims.agg(*aggs, F.count_distinct(cluster_of_skill).alias("total_clusters"))
+    else:
+        clusters = labelled_skills.agg(F.count_distinct("cluster_id").alias("total_clusters"))
+        people = attach_scalars(claims.agg(*aggs), clusters)
+    return people.select(
         F.col("total_skills").cast("long"), F.col("total_clusters").cast("long"),
         F.col("total_employees").cast("long"), "avg_proficiency")
 
@@ -103,9 +125,14 @@ def preview(df: DataFrame, n: int = 10, order_by=("employee_id", "skill")) -> Da
     return df.orderBy(*[F.col(c).asc() for c in order_by]).limit(n)
 
 
-def length_mod_labels(profile: DataFrame, modulus: int = 4) -> DataFrame:
+def length_mod_label(modulus: int = 4):
     """A fixed labelling of skills by name length, for reports that only read labels."""
-    return profile.withColumn("cluster_id", (F.length("skill") % modulus).cast("int"))
+    return (F.length("skill") % modulus).cast("int")
+
+
+def length_mod_labels(profile: DataFrame, modulus: int = 4) -> DataFrame:
+    """The skill profile with the name-length labelling as ``cluster_id``."""
+    return profile.withColumn("cluster_id", length_mod_label(modulus))
 
 
 def cluster_stats(labelled: DataFrame) -> DataFrame:

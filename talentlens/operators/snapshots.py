@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentlens.functions.claims import is_dated_file, snapshot_date
-from talentlens.operators.cleaning import SURVIVOR_ORDER, deduplicate_claims, prepare_claims
+from talentlens.operators.cleaning import (
+    SURVIVOR_ORDER,
+    deduplicate_claims,
+    prepare_claims,
+    survivor_scores,
+)
 
 CURRENT_SKILLS_COLUMNS = [
     "employee_id", "skill", "name", "department", "proficiency",
@@ -22,11 +27,26 @@ CURRENT_SKILLS_COLUMNS = [
 ]
 
 
+SNAPSHOT_KEYS = ("snapshot_date", "employee_id", "skill")
+
+
+def _dated(raw: DataFrame) -> DataFrame:
+    return raw.where(is_dated_file("source_file")).withColumn("snapshot_date", snapshot_date("source_file"))
+
+
 def snapshot_claims(raw: DataFrame) -> DataFrame:
     """Cleaned claims of dated uploads, one row per (snapshot_date, employee_id, skill)."""
-    dated = raw.where(is_dated_file("source_file")).withColumn("snapshot_date", snapshot_date("source_file"))
-    prepared = prepare_claims(dated)
-    return deduplicate_claims(prepared, keys=("snapshot_date", "employee_id", "skill"))
+    return deduplicate_claims(prepare_claims(_dated(raw)), keys=SNAPSHOT_KEYS)
+
+
+def snapshot_scores(raw: DataFrame) -> DataFrame:
+    """The survivor's score and years per (snapshot_date, employee_id, skill).
+
+    The same values as :func:`snapshot_claims` for those columns, through the
+    packed hash aggregation over five columns.
+    """
+    cols = ["employee_id", "skill", "proficiency", "years_experience", "source_file"]
+    return survivor_scores(prepare_claims(_dated(raw.select(*cols))), keys=SNAPSHOT_KEYS)
 
 
 def skill_trend(snapshots: DataFrame) -> DataFrame:

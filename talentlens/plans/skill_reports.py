@@ -166,9 +166,8 @@ def length_labelled_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def headline_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard's headline numbers over the stand-in labelling."""
-    claims = scored_claims(spark, tables_dir)
-    labels = reports.length_mod_labels(claims.select("skill").distinct())
-    return reports.headline_metrics(claims, labels)
+    return reports.headline_metrics(scored_claims(spark, tables_dir),
+                                    cluster_of_skill=reports.length_mod_label())
 
 
 def cluster_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

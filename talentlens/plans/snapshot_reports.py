@@ -71,14 +71,18 @@ def snapshot_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.snapshot_claims(raw_claims(spark, tables_dir))
 
 
+def snapshot_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshots.snapshot_scores(raw_claims(spark, tables_dir))
+
+
 def skill_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holders and mean proficiency per skill and snapshot, with changes."""
-    return snapshots.skill_trend(snapshot_claims(spark, tables_dir))
+    return snapshots.skill_trend(snapshot_scores(spark, tables_dir))
 
 
 def employee_skill_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changes of an employee's score in a skill between consecutive snapshots."""
-    return snapshots.employee_skill_progress(snapshot_claims(spark, tables_dir))
+    return snapshots.employee_skill_progress(snapshot_scores(spark, tables_dir))
 
 
 def run_current_skills_upsert(spark: SparkSession, raw: DataFrame, output_path: str,
