@@ -19,6 +19,7 @@ from talentlens.functions.claims import (
     snapshot_date,
     years_as_int,
 )
+from talentlens.operators.common import shared
 
 QUALITY_CHECKS = [
     "null_employee_id", "null_skill", "blank_skill", "unknown_proficiency", "bad_years",
@@ -115,15 +116,16 @@ def upload_manifest(raw: DataFrame) -> DataFrame:
     """One row per upload file: snapshot date, rows, employees, load times, lateness.
 
     A file is late when a file of a later snapshot date was first loaded before
-    it. The comparison runs over one row per snapshot date: a running minimum of
-    first load times over the later dates.
+    it. The per-file table is materialised once, and the comparison runs over
+    one row per snapshot date: a running minimum of first load times over the
+    later dates.
     """
-    files = raw.groupBy("source_file").agg(
+    files = shared(raw.groupBy("source_file").agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
         F.count_distinct("employee_id").cast("long").alias("employees"),
         F.min("loaded_at").alias("first_loaded"),
         F.max("loaded_at").alias("last_loaded"),
-    ).withColumn("snapshot_date", snapshot_date("source_file"))
+    ).withColumn("snapshot_date", snapshot_date("source_file")))
     dates = files.where(F.col("snapshot_date").isNotNull()).groupBy("snapshot_date").agg(
         F.min("first_loaded").alias("_date_first"))
     later = Window.orderBy(F.desc("snapshot_date")).rowsBetween(Window.unboundedPreceding, -1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentlens.operators.common import attach_scalars
+from talentlens.operators.common import attach_scalars, shared
 from talentlens.schemas import PROFILE_FEATURES
 
 # A term is a maximal run of two or more word characters: letters or digits of
@@ -41,9 +41,13 @@ def apply_scaler(df: DataFrame, stats: DataFrame, features=PROFILE_FEATURES,
 
 def standardize_features(profile: DataFrame, features=PROFILE_FEATURES,
                          key: str = "skill") -> DataFrame:
-    """One row per skill with ``features`` = z-scores of headcount, proficiency, experience."""
-    return apply_scaler(profile.select(key, *features), scaler_statistics(profile, features),
-                        features).select(key, "features")
+    """One row per skill with ``features`` = z-scores of headcount, proficiency, experience.
+
+    The profile (one row per skill) is materialised once, since both the
+    statistics and the scaling read it.
+    """
+    profile = shared(profile.select(key, *features))
+    return apply_scaler(profile, scaler_statistics(profile, features), features).select(key, "features")
 
 
 def skill_terms(skills: DataFrame, key: str = "skill") -> DataFrame:
@@ -62,7 +66,7 @@ def tfidf_vocabulary(skills: DataFrame, size: int = DEFAULT_VOCABULARY_SIZE,
     over the ``n`` documents. The top-``size`` cut is a distributed top-k
     (ties to the smaller term), so at most ``size`` rows exist.
     """
-    docs = skills.select(key).distinct()
+    docs = shared(skills.select(key).distinct())
     terms = skill_terms(docs, key)
     totals = terms.groupBy("term").agg(F.sum("tf").alias("total"), F.count(F.lit(1)).alias("df"))
     top = totals.orderBy(F.desc("total"), F.asc("term")).limit(size)
@@ -90,6 +94,7 @@ def tfidf_weights(skills: DataFrame, vocabulary: DataFrame, key: str = "skill")
 def tfidf_skill_names(skills: DataFrame, size: int = DEFAULT_VOCABULARY_SIZE,
                       key: str = "skill") -> DataFrame:
     """TF-IDF of skill names over the ``size`` most frequent terms, one document per skill."""
+    skills = shared(skills.select(key).distinct())
     vocab = tfidf_vocabulary(skills, size, key)
     return tfidf_weights(skills, vocab, key).select(key, "term", "tfidf")
 

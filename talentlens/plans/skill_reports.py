@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from talentlens.operators import profiles, reports
+from talentlens.operators.common import shared
 from talentlens.plans.etl import (
     CLEAN_CLAIMS_SQL,
     PREPARED_CLAIMS_SQL,
@@ -160,8 +161,12 @@ def preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
 
 
 def length_labelled_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The skill profile with the name-length stand-in labelling."""
-    return reports.length_mod_labels(skill_profile(spark, tables_dir))
+    """The skill profile with the name-length stand-in labelling, materialised once.
+
+    Label reports read the labelled profile more than once; it has one row
+    per skill, so it is written once rather than recomputed from the claims.
+    """
+    return shared(reports.length_mod_labels(skill_profile(spark, tables_dir)))
 
 
 def headline_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
