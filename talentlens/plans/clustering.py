@@ -16,6 +16,7 @@ from talentlens.operators import features as feature_ops
 from talentlens.operators import kmeans as km
 from talentlens.operators import matrix, reports
 from talentlens.operators import silhouette as sil
+from talentlens.operators.common import shared
 from talentlens.plans.assessment_reports import current_assessment_table
 from talentlens.plans.etl import scored_claims
 from talentlens.plans.skill_reports import skill_profile
@@ -27,8 +28,12 @@ DEFAULT_K = 5
 
 
 def skill_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The skill profile with its standardized ``features`` vector."""
-    profile = skill_profile(spark, tables_dir)
+    """The skill profile with its standardized ``features`` vector.
+
+    The profile (one row per skill) is materialised once; the scaler
+    statistics and the scaling both read it.
+    """
+    profile = shared(skill_profile(spark, tables_dir))
     return feature_ops.apply_scaler(profile, feature_ops.scaler_statistics(profile))
 
 
