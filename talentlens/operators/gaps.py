@@ -112,8 +112,7 @@ def critical_skill_shortfall(claims: DataFrame, categories: list[str] | None = N
     wanted = (_categories_frame(claims.sparkSession, categories)
               .select(clean_label("category").alias("skill")).distinct())
     names = sorted({c.strip(" ").upper() for c in categories if c is not None})
-    held = (claims.where(F.col("skill").isin(names) | F.lit(len(names) == 0))
-            .groupBy("skill").agg(F.count(F.lit(1)).alias("holders")))
+    held = claims.where(F.col("skill").isin(names)).groupBy("skill").agg(F.count(F.lit(1)).alias("holders"))
     out = wanted.join(held, "skill", "left").withColumn(
         "holders", F.coalesce(F.col("holders"), F.lit(0)).cast("long"))
     return out.where(F.col("holders") < threshold).select(

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from talentlens.operators import dbscan as dbscan_ops
 from talentlens.operators import features as feature_ops
@@ -19,6 +18,7 @@ from talentlens.operators import silhouette as sil
 from talentlens.operators.common import shared
 from talentlens.plans.assessment_reports import current_assessment_table
 from talentlens.plans.etl import scored_claims
+from talentlens.plans.skill_model import choose_k
 from talentlens.plans.skill_reports import skill_profile
 from talentlens.schemas import ASSESSMENT_SCORE_COLUMNS, PROFILE_FEATURES
 
@@ -86,34 +86,17 @@ def kmeans_assign(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> D
     return km.assign_clusters(feats, model).select("skill", *PROFILE_FEATURES, "cluster_id")
 
 
-def score_candidates(features: DataFrame, models: dict[int, km.KMeansModel]) -> DataFrame:
-    """Rows ``(k, silhouette, inertia, is_best)``: every fitted k scored in one pass.
+def select_k(spark: SparkSession, tables_dir: str, ks=SELECT_K_RANGE) -> DataFrame:
+    """Silhouette and inertia of K-Means for each k in 3..7 below the distinct vectors.
 
-    The best is the highest silhouette, ties to the smaller k.
+    The best is the highest silhouette, ties to the smaller k; all candidate
+    fits share their Lloyd passes and their silhouettes one blocked pass.
     """
-    ks = sorted(models)
-    labelled = features
-    for k in ks:
-        labelled = km.assign_clusters(labelled, models[k], out_col=f"_k{k}")
-    scores = {r["labelling"]: r["silhouette"] for r in
-              sil.silhouette_scores(labelled, [f"_k{k}" for k in ks]).collect()}
-    best = max(ks, key=lambda k: (scores[ks.index(k)], -k))
-    rows = [(k, float(scores[i]), float(models[k].inertia), k == best) for i, k in enumerate(ks)]
-    schema = T.StructType([
-        T.StructField("k", T.IntegerType()), T.StructField("silhouette", T.DoubleType()),
-        T.StructField("inertia", T.DoubleType()), T.StructField("is_best", T.BooleanType()),
-    ])
-    return features.sparkSession.createDataFrame(rows, schema)
-
-
-def select_k(spark: SparkSession, tables_dir: str, ks=SELECT_K_RANGE) -> DataFrame:
-    """Silhouette and inertia of K-Means for each feasible k in 3..7, best marked."""
-    feats = km.materialize(skill_features(spark, tables_dir))
+    feats = skill_features(spark, tables_dir).select("features")
     n = distinct_vector_count(feats)
-    feasible = [k for k in ks if k < n]
-    if not feasible:
-        raise ValueError(f"no k in {list(ks)} is below the {n} distinct skill vectors")
-    return score_candidates(feats, fit_skill_models(feats, feasible))
+    chosen = choose_k(feats, [k for k in ks if k < n])
+    rows = [(k, chosen.scores[k], float(chosen.models[k].inertia), k == chosen.k) for k in sorted(chosen.scores)]
+    return spark.createDataFrame(rows, "k int, silhouette double, inertia double, is_best boolean")
 
 
 def cluster_centers(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
