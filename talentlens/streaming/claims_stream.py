@@ -17,7 +17,9 @@ micro-batch is cleaned as in the ETL and merged by (employee_id, skill):
 
 ``SkillProfileSink`` additionally rebuilds, after each batch, the profile of
 the skills the batch touched and records it under the batch id; the current
-profile is each skill's most recent record.
+profile is each skill's most recent record. The rebuild reads only keys,
+scores and years of the touched skills' claims and reduces them with a hash
+aggregation: the survivor's (score, years) is the greatest pair of its key.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from talentlens.operators.cleaning import clean_skills, deduplicate_claims
+from talentlens.operators.cleaning import clean_skills, deduplicate_claims, survivor_scores
 from talentlens.operators.profiles import skill_profile
 from talentlens.schemas import CLAIMS_COLUMNS, CLAIMS_SCHEMA, SKILL_RECORDS_SCHEMA
 
@@ -60,28 +62,52 @@ def _list_values(spark: SparkSession, path: str, prefix: str) -> list[int]:
     return sorted(values)
 
 
-def read_claims_table(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
-    """The merged claims table: newest base plus later changes, reduced by survivor.
-
-    With ``upto``, only batches up to and including that id are read, which is
-    the table as it stood after that batch.
-    """
+def _table_parts(spark: SparkSession, table_dir: str, upto: int | None, columns: list[str]) -> DataFrame | None:
+    """Rows of the newest base and the later change sets, unreduced, with ``columns`` only."""
     bases = [b for b in _list_values(spark, f"{table_dir}/{BASE}", "upto") if upto is None or b <= upto]
     base_id = bases[-1] if bases else -1
     parts = []
     if bases:
-        parts.append(spark.read.parquet(f"{table_dir}/{BASE}/upto={base_id}").select(*CLAIMS_COLUMNS))
+        parts.append(spark.read.parquet(f"{table_dir}/{BASE}/upto={base_id}").select(*columns))
     changes = [c for c in _list_values(spark, f"{table_dir}/{CHANGES}", "batch_id")
                if c > base_id and (upto is None or c <= upto)]
     if changes:
         paths = [f"{table_dir}/{CHANGES}/batch_id={c}" for c in changes]
-        parts.append(spark.read.parquet(*paths).select(*CLAIMS_COLUMNS))
+        parts.append(spark.read.parquet(*paths).select(*columns))
     if not parts:
-        return spark.createDataFrame([], CLAIMS_SCHEMA)
+        return None
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p)
-    return deduplicate_claims(merged)
+    return merged
+
+
+def read_claims_table(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
+    """The merged claims table: newest base plus later changes, reduced by survivor.
+
+    With ``upto``, only batches up to and including that id are read, which is
+    the table as it stood after that batch.
+    """
+    merged = _table_parts(spark, table_dir, upto, CLAIMS_COLUMNS)
+    return spark.createDataFrame([], CLAIMS_SCHEMA) if merged is None else deduplicate_claims(merged)
+
+
+def read_claim_scores(spark: SparkSession, table_dir: str, upto: int | None = None,
+                      skills: DataFrame | None = None) -> DataFrame:
+    """The merged table's ``(employee_id, skill, proficiency_score, years_experience)``.
+
+    Only those four columns are read, optionally only for ``skills``, and the
+    survivor's (score, years) is the greatest pair per key, so the reduction
+    is a hash aggregation rather than a sort of whole rows.
+    """
+    cols = ["employee_id", "skill", "proficiency_score", "years_experience"]
+    merged = _table_parts(spark, table_dir, upto, cols)
+    if merged is None:
+        return spark.createDataFrame([], "employee_id string, skill string, proficiency_score int, "
+                                         "years_experience int")
+    if skills is not None:
+        merged = merged.join(skills, "skill", "left_semi")
+    return survivor_scores(merged)
 
 
 @dataclass
@@ -110,8 +136,8 @@ class SkillProfileSink(ClaimsSink):
         super().__call__(batch, batch_id)
         spark = batch.sparkSession
         touched = spark.read.parquet(f"{self.table_dir}/{CHANGES}/batch_id={batch_id}").select("skill").distinct()
-        claims = read_claims_table(spark, self.table_dir, upto=batch_id)
-        fresh = skill_profile(claims.join(touched, "skill", "left_semi"), keys_unique=True)
+        scores = read_claim_scores(spark, self.table_dir, upto=batch_id, skills=touched)
+        fresh = skill_profile(scores, keys_unique=True)
         fresh.write.mode("overwrite").parquet(f"{self.profile_dir}/{UPDATES}/batch_id={batch_id}")
 
 
