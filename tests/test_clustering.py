@@ -36,7 +36,7 @@ def brute_silhouette(x, labels, squared=False):
     return float(np.mean(scores))
 
 
-def test_silhouette_reference_example(spark):
+def test_silhouette_worked_example(spark):
     df = frame(spark, [[0], [1], [4], [6], [20]], [0, 0, 1, 1, 2])
     got = sil.silhouette_score(df).first().silhouette
     assert math.isclose(got, 0.522987, abs_tol=1e-6)
