@@ -1,10 +1,14 @@
 """Density clustering (DBSCAN) of skills in standardized feature space.
 
-Neighbours are found with a grid join: every vector falls in a cell of side
-``eps``, and two vectors within ``eps`` lie in the same or adjacent cells, so
-an equi-join of each vector's 3^d neighbouring cells with the cell table
-yields every candidate pair near enough to matter, never far pairs. Copies of
-a vector are collapsed into one weighted point first.
+Copies of a vector are first collapsed into one weighted point. Points are
+placed in grid cells whose side is a multiple of ``eps`` (chosen from the
+data so that tasks are neither tiny nor overloaded): two points within
+``eps`` lie in the same or adjacent cells. Each cell is split into
+sub-blocks of bounded size, so a dense cell cannot overload a task. Neighbourhood questions are answered per
+pair of adjacent blocks: one cogroup task holds a query block and a
+reference block and, with NumPy, returns for every query point a single value
+(the summed weight of references within ``eps``, or the smallest label among
+them). Point pairs are never materialised as rows.
 
 A skill is *core* when at least ``min_samples`` skills (itself included) lie
 within ``eps``. Connected groups of cores form clusters (Ester et al., 1996),
@@ -17,35 +21,144 @@ from __future__ import annotations
 
 import itertools
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+DEFAULT_BLOCK_SIZE = 2048
+
+_NEAR_SCHEMA = "pid long, value double"
+
 
 def _offsets(dim: int) -> Column:
     combos = list(itertools.product((-1, 0, 1), repeat=dim))
     return F.array(*[F.array(*[F.lit(v).cast("long") for v in combo]) for combo in combos])
 
 
-def _squared_distance(x: Column, y: Column) -> Column:
-    return F.aggregate(F.zip_with(x, y, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v)
+# Super-cell sides tried, in units of eps.
+_COARSENING = [1 << i for i in range(0, 16)]
+
+
+def _coarsen(side: int):
+    return lambda v: F.floor(v / F.lit(side)).cast("long")
+
+
+def _choose_coarsening(points: DataFrame, target_blocks: int) -> int:
+    """The finest super-cell side (in cells) that yields at most ``target_blocks`` super-cells.
+
+    One aggregation counts occupied super-cells at every candidate side. Any
+    side is correct, since neighbours within ``eps`` always lie in the same or
+    adjacent super-cells; the side only trades the number of cogroup tasks
+    against their size, and dense super-cells are split into sub-blocks anyway.
+    """
+    levels = F.array(*[F.struct(F.lit(c).alias("side"), F.transform("cell", _coarsen(c)).alias("sc"))
+                       for c in _COARSENING])
+    counts = {r["side"]: r["n"] for r in points.select(F.explode(levels).alias("x")).groupBy("x.side").agg(
+        F.count_distinct("x.sc").alias("n")).collect()}
+    for side in _COARSENING:
+        if counts.get(side, 0) <= target_blocks:
+            return side
+    return _COARSENING[-1]
+
+
+def _block_pairs(blocks: DataFrame, dim: int) -> DataFrame:
+    """Pairs ``(qblock, rblock)`` of blocks in the same or adjacent cells."""
+    probe = blocks.select(F.col("block").alias("qblock"), F.explode(_offsets(dim)).alias("off"), "cell").select(
+        "qblock", F.zip_with("cell", "off", lambda c, o: c + o).alias("cell"))
+    return probe.join(blocks.select(F.col("block").alias("rblock"), "cell"), "cell").select("qblock", "rblock")
+
+
+def _within(xa: np.ndarray, xb: np.ndarray, limit: float, chunk_elems: int = 4_000_000):
+    """Yield ``(start, near)`` row chunks of the boolean matrix ``|xa_i - xb_j|^2 <= limit``."""
+    step = max(1, chunk_elems // max(1, xb.shape[0] * xb.shape[1]))
+    for start in range(0, len(xa), step):
+        diff = xa[start:start + step, None, :] - xb[None, :, :]
+        yield start, np.einsum("qrd,qrd->qr", diff, diff) <= limit
+
+
+def _local_components(x: np.ndarray, labels: np.ndarray, limit: float) -> np.ndarray:
+    """Smallest label over each connected component of the eps-graph on ``x``."""
+    near = np.zeros((len(x), len(x)), dtype=bool)
+    for start, block in _within(x, x, limit):
+        near[start:start + len(block)] = block
+    current = labels.copy()
+    while True:
+        spread = np.where(near, current[None, :], np.inf).min(axis=1)
+        updated = np.minimum(current, spread)
+        if np.array_equal(updated, current):
+            return current
+        current = updated
+
+
+def _near_kernel(eps: float, reduce: str):
+    """Per query point, reduce reference values within ``eps``.
+
+    ``sum`` adds them; ``min`` takes the smallest; ``component`` propagates
+    labels to a fixed point over the eps-graph of all query and reference
+    points in the task, and returns each query's smallest label in its local
+    component.
+    """
+    limit = eps * eps
+
+    def kernel(queries: pd.DataFrame, refs: pd.DataFrame) -> pd.DataFrame:
+        if queries.empty or refs.empty:
+            return pd.DataFrame({"pid": pd.Series([], dtype="int64"), "value": pd.Series([], dtype="float64")})
+        xq = np.stack(queries["features"].to_numpy()).astype(np.float64)
+        xr = np.stack(refs["ref_features"].to_numpy()).astype(np.float64)
+        values = refs["ref_value"].to_numpy(dtype=np.float64)
+        if reduce == "component":
+            own = queries["value"].to_numpy(dtype=np.float64)
+            merged = _local_components(np.concatenate([xq, xr]), np.concatenate([own, values]), limit)
+            out = merged[:len(xq)]
+        else:
+            out = np.empty(len(xq))
+            for start, near in _within(xq, xr, limit):
+                if reduce == "sum":
+                    out[start:start + len(near)] = near @ values
+                else:
+                    out[start:start + len(near)] = np.where(near, values[None, :], np.inf).min(axis=1)
+        result = pd.DataFrame({"pid": queries["pid"].to_numpy(dtype=np.int64), "value": out})
+        return result[np.isfinite(result["value"])]
+    return kernel
+
+
+def _near(queries: DataFrame, refs: DataFrame, pairs: DataFrame, eps: float, reduce: str) -> DataFrame:
+    """``(pid, value)``: per query point, ``value`` reduced over refs within ``eps``.
+
+    ``queries`` has ``pid, features, block`` (and ``value`` for ``component``);
+    ``refs`` has ``features, value, block``. Each (query block, reference
+    block) pair is one cogroup group; the per-group results of a point combine
+    by sum for ``sum`` and by minimum otherwise.
+    """
+    extra = ["value"] if "value" in queries.columns else []
+    q = queries.join(pairs.withColumnRenamed("qblock", "block"), "block").select(
+        "pid", "features", *extra, F.col("block").alias("qblock"), "rblock")
+    r = refs.join(pairs.withColumnRenamed("rblock", "block"), "block").select(
+        F.col("features").alias("ref_features"), F.col("value").alias("ref_value"), "qblock",
+        F.col("block").alias("rblock"))
+    partial = q.groupBy("qblock", "rblock").cogroup(r.groupBy("qblock", "rblock")).applyInPandas(
+        _near_kernel(eps, reduce), _NEAR_SCHEMA)
+    agg = F.sum("value") if reduce == "sum" else F.min("value")
+    return partial.groupBy("pid").agg(agg.alias("value"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(pid, label)``: each node labelled with the smallest node id of its component.
+def _propagate(cores: DataFrame, pairs: DataFrame, eps: float) -> DataFrame:
+    """``(pid, label)``: every core labelled with the smallest pid of its component.
 
-    Min-label propagation with pointer jumping: every round a node takes the
-    smallest label among itself and its neighbours, then the label of that
-    label. Rounds grow with the logarithm of the component diameter rather than
-    the diameter. Each round's labels are checkpointed, and the number of
-    changed labels is observed while writing, so a round is one job.
+    Each round, every (query block, reference block) task propagates labels
+    to a fixed point over its two blocks' cores, so a label crosses a whole
+    block pair per round; then each core also takes the label of its label
+    (pointer jumping). Labels are checkpointed every round, and the number of
+    changes is observed while writing.
     """
-    labels = nodes.select("pid", F.col("pid").alias("label")).checkpoint(eager=True)
-    both = edges.unionByName(edges.select(F.col("pid2").alias("pid"), F.col("pid").alias("pid2"))).distinct()
-    both = both.checkpoint(eager=True)
+    labels = cores.select("pid", F.col("pid").alias("label")).checkpoint(eager=True)
     while True:
-        seen = both.join(labels.select(F.col("pid").alias("pid2"), F.col("label").alias("nl")), "pid2")
-        hop = labels.join(seen.groupBy("pid").agg(F.min("nl").alias("nl")), "pid", "left").select(
-            "pid", F.least("label", F.coalesce("nl", "label")).alias("hop"))
+        labelled = cores.join(labels, "pid").select(
+            "pid", "features", F.col("label").cast("double").alias("value"), "block")
+        nearest = _near(labelled, labelled.drop("pid"), pairs, eps, "component")
+        hop = labels.join(nearest, "pid", "left").select(
+            "pid", F.least(F.col("label"), F.coalesce(F.col("value").cast("long"), F.col("label"))).alias("hop"))
         jumped = hop.join(hop.select(F.col("pid").alias("hop"), F.col("hop").alias("hop2")), "hop", "left")
         new = jumped.select("pid", F.least("hop", F.coalesce("hop2", "hop")).alias("label"))
         compared = new.join(labels.select("pid", F.col("label").alias("old")), "pid")
@@ -57,42 +170,46 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def dbscan(df: DataFrame, eps: float = 0.5, min_samples: int = 5, key: str = "skill",
-           features_col: str = "features") -> DataFrame:
+           features_col: str = "features", block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Rows ``(key, cluster_id, is_core)``: the density cluster of every row, -1 for noise."""
+    # Node ids come from monotonically_increasing_id, fixed by the checkpoint;
+    # they stay below 2**53, so labels carried as doubles by the kernel are exact.
     points = (df.groupBy(F.col(features_col).alias("features"))
               .agg(F.count(F.lit(1)).alias("w"), F.min(key).alias("rep"))
-              .withColumn("pid", F.xxhash64("features"))
+              .withColumn("pid", F.monotonically_increasing_id())
               .withColumn("cell", F.transform("features", lambda v: F.floor(v / F.lit(eps)).cast("long"))))
     points = points.checkpoint(eager=True)
-    dim = len(points.select("features").first()[0]) if points.take(1) else 0
-    if dim == 0:
+    first = points.select("features").take(1)
+    if not first:
         return df.select(key, F.lit(-1).alias("cluster_id"), F.lit(False).alias("is_core"))
-    probes = points.select("pid", "features", F.explode(_offsets(dim)).alias("off"), "cell").select(
-        "pid", "features", F.zip_with("cell", "off", lambda c, o: c + o).alias("ncell"))
-    others = points.select(F.col("pid").alias("pid2"), F.col("features").alias("f2"),
-                           F.col("w").alias("w2"), F.col("cell").alias("ncell"))
-    pairs = (probes.join(others, "ncell")
-             .where(_squared_distance(F.col("features"), F.col("f2")) <= F.lit(eps * eps))
-             .select("pid", "pid2", "w2"))
-    pairs = pairs.checkpoint(eager=True)
-    density = pairs.groupBy("pid").agg(F.sum("w2").alias("density"))
-    flags = points.join(density, "pid").withColumn("core", F.col("density") >= min_samples)
-    flags = flags.select("pid", "rep", "core").checkpoint(eager=True)
-    cores = flags.where("core").select("pid", "rep")
-    core_ids = cores.select(F.col("pid").alias("pid2"))
-    edges = pairs.join(core_ids.select(F.col("pid2").alias("pid")), "pid").join(core_ids, "pid2").select(
-        "pid", "pid2").where(F.col("pid") != F.col("pid2")).checkpoint(eager=True)
-    labels = connected_components(cores.select("pid"), edges)
-    names = labels.join(cores, "pid").groupBy("label").agg(F.min("rep").alias("name"))
+    dim = len(first[0][0])
+    n_points = points.count()
+    target = max(2 * df.sparkSession.sparkContext.defaultParallelism, -(-n_points // block_size))
+    side = _choose_coarsening(points, target)
+    points = points.withColumn("cell", F.transform("cell", _coarsen(side)))
+    sizes = points.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "subs", F.ceil(F.col("n") / F.lit(block_size)).cast("long"))
+    placed = points.join(sizes.select("cell", "subs"), "cell").withColumn(
+        "block", F.struct("cell", F.pmod(F.xxhash64("pid"), F.col("subs")).alias("sub")))
+    placed = placed.select("pid", "features", "w", "rep", "cell", "block").checkpoint(eager=True)
+    blocks = placed.select("block", "cell").distinct()
+    pairs = _block_pairs(blocks, dim).checkpoint(eager=True)
+    density = _near(placed.select("pid", "features", "block"),
+                    placed.select("features", F.col("w").cast("double").alias("value"), "block"),
+                    pairs, eps, "sum")
+    flags = placed.join(density, "pid").withColumn("core", F.col("value") >= min_samples)
+    flags = flags.select("pid", "features", "block", "rep", "core").checkpoint(eager=True)
+    cores = flags.where("core").select("pid", "features", "block", "rep")
+    labels = _propagate(cores.select("pid", "features", "block"), pairs, eps)
+    names = labels.join(cores.select("pid", "rep"), "pid").groupBy("label").agg(F.min("rep").alias("name"))
     numbering = names.withColumn(
         "cluster_id", (F.dense_rank().over(Window.orderBy("name")) - 1).cast("int")).select("label", "cluster_id")
     core_cluster = labels.join(numbering, "label").select("pid", "cluster_id")
-    border = (pairs.join(flags.where(~F.col("core")).select("pid"), "pid")
-              .join(core_cluster.select(F.col("pid").alias("pid2"), F.col("cluster_id").alias("nc")), "pid2")
-              .groupBy("pid").agg(F.min("nc").alias("border_cluster")))
+    core_refs = cores.join(core_cluster, "pid").select(
+        "features", F.col("cluster_id").cast("double").alias("value"), "block")
+    border = _near(flags.where(~F.col("core")).select("pid", "features", "block"), core_refs, pairs, eps, "min")
     assigned = (flags.join(core_cluster, "pid", "left").join(border, "pid", "left")
-                .join(points.select("pid", "features"), "pid")
                 .select("features", "core",
-                        F.coalesce(F.col("cluster_id"), F.col("border_cluster"), F.lit(-1)).alias("cid")))
+                        F.coalesce(F.col("cluster_id"), F.col("value").cast("int"), F.lit(-1)).alias("cid")))
     out = df.select(key, F.col(features_col).alias("features")).join(assigned, "features")
     return out.select(key, F.col("cid").cast("int").alias("cluster_id"), F.col("core").alias("is_core"))

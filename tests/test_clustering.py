@@ -171,7 +171,8 @@ def brute_dbscan(names, x, eps, min_samples):
     return out
 
 
-def test_dbscan_matches_brute_force(spark):
+@pytest.mark.parametrize("block_size", [2048, 4])
+def test_dbscan_matches_brute_force(spark, block_size):
     rng = np.random.default_rng(2)
     x = np.concatenate([rng.normal(0, 0.2, size=(20, 3)), rng.normal(3, 0.2, size=(20, 3)),
                         rng.uniform(-6, 6, size=(10, 3))])
@@ -180,7 +181,8 @@ def test_dbscan_matches_brute_force(spark):
     names = [f"S{i:03d}" for i in range(len(x))]
     df = spark.createDataFrame([(s, [float(v) for v in p]) for s, p in zip(names, x)],
                                "skill string, features array<double>")
-    got = {r.skill: (r.cluster_id, r.is_core) for r in dbscan_ops.dbscan(df, eps=0.5, min_samples=5).collect()}
+    out = dbscan_ops.dbscan(df, eps=0.5, min_samples=5, block_size=block_size)
+    got = {r.skill: (r.cluster_id, r.is_core) for r in out.collect()}
     assert got == brute_dbscan(names, x, 0.5, 5)
 
 
