@@ -34,6 +34,11 @@ def _dated(raw: DataFrame) -> DataFrame:
     return raw.where(is_dated_file("source_file")).withColumn("snapshot_date", snapshot_date("source_file"))
 
 
+def dated_claims(raw: DataFrame) -> DataFrame:
+    """Normalised, keyed and scored claims of dated uploads, with ``snapshot_date``; not deduplicated."""
+    return prepare_claims(_dated(raw))
+
+
 def snapshot_claims(raw: DataFrame) -> DataFrame:
     """Cleaned claims of dated uploads, one row per (snapshot_date, employee_id, skill)."""
     return deduplicate_claims(prepare_claims(_dated(raw)), keys=SNAPSHOT_KEYS)
@@ -83,7 +88,8 @@ def upsert_current_skills(current: DataFrame | None, incoming: DataFrame) -> Dat
     The row from the latest snapshot date wins; within one date, the ETL's
     survivor. The merge is a maximum, so it is associative, commutative and
     idempotent: folding snapshots in any order, or replaying one, gives the
-    same table. Claims absent from newer snapshots stay.
+    same table, and ``incoming`` need not be deduplicated per snapshot first.
+    Claims absent from newer snapshots stay.
     """
     cols = [c for c in CURRENT_SKILLS_COLUMNS]
     rows = incoming.select(*cols)

@@ -94,7 +94,7 @@ def run_current_skills_upsert(spark: SparkSession, raw: DataFrame, output_path:
     date, never by arrival, so late uploads cannot replace newer claims.
     """
     current = spark.read.parquet(current_path) if current_path else None
-    merged = snapshots.upsert_current_skills(current, snapshots.snapshot_claims(raw))
+    merged = snapshots.upsert_current_skills(current, snapshots.dated_claims(raw))
     merged.write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
 
