@@ -51,7 +51,7 @@ def skill_profile_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_skill_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based distinct holders per skill, for very large claim tables."""
-    return profiles.approx_skill_holders(scored_claims(spark, tables_dir))
+    return profiles.approx_skill_holders(prepared_claims(spark, tables_dir).select("employee_id", "skill"))
 
 
 def department_skill_profile(spark: SparkSession, tables_dir: str,

@@ -76,3 +76,10 @@ def test_odd_tables(spark, data_root):
                      (A.current_assessments, A.CURRENT_ASSESSMENTS_SQL),
                      (G.request_shortfall_batch, G.REQUEST_SHORTFALL_BATCH_SQL)]:
         assert_matches_sql(job(spark, odd), con, sql)
+
+
+def test_approx_holders_within_five_percent(spark, mid_dir):
+    exact = {r.skill: r.employee_count for r in S.skill_profile(spark, mid_dir).collect()}
+    approx = {r.skill: r.holders_estimate for r in S.approx_skill_holders(spark, mid_dir).collect()}
+    assert set(approx) == set(exact)
+    assert max(abs(approx[s] - exact[s]) / exact[s] for s in exact) <= 0.05
