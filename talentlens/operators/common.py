@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from talentlens.session import checkpointed
+
 _SCALAR_KEY = "_scalar_key"
 
 
@@ -30,7 +32,7 @@ def shared(df: DataFrame) -> DataFrame:
     claims) is written once to the checkpoint folder and read back by every
     branch, which also cuts the lineage.
     """
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def top_n_per_group(df: DataFrame, group_cols, order_cols: list[Column], n: int,

@@ -26,6 +26,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from talentlens.session import checkpointed
+
 DEFAULT_BLOCK_SIZE = 2048
 
 _NEAR_SCHEMA = "pid long, value double"
@@ -152,7 +154,7 @@ def _propagate(cores: DataFrame, pairs: DataFrame, eps: float) -> DataFrame:
     (pointer jumping). Labels are checkpointed every round, and the number of
     changes is observed while writing.
     """
-    labels = cores.select("pid", F.col("pid").alias("label")).checkpoint(eager=True)
+    labels = checkpointed(cores.select("pid", F.col("pid").alias("label")))
     while True:
         labelled = cores.join(labels, "pid").select(
             "pid", "features", F.col("label").cast("double").alias("value"), "block")
@@ -164,7 +166,7 @@ def _propagate(cores: DataFrame, pairs: DataFrame, eps: float) -> DataFrame:
         compared = new.join(labels.select("pid", F.col("label").alias("old")), "pid")
         changes = Observation("label_changes")
         step = compared.observe(changes, F.count_if(F.col("label") != F.col("old")).alias("n"))
-        labels = step.select("pid", "label").checkpoint(eager=True)
+        labels = checkpointed(step.select("pid", "label"))
         if not changes.get["n"]:
             return labels
 
@@ -178,7 +180,7 @@ def dbscan(df: DataFrame, eps: float = 0.5, min_samples: int = 5, key: str = "sk
               .agg(F.count(F.lit(1)).alias("w"), F.min(key).alias("rep"))
               .withColumn("pid", F.monotonically_increasing_id())
               .withColumn("cell", F.transform("features", lambda v: F.floor(v / F.lit(eps)).cast("long"))))
-    points = points.checkpoint(eager=True)
+    points = checkpointed(points)
     first = points.select("features").take(1)
     if not first:
         return df.select(key, F.lit(-1).alias("cluster_id"), F.lit(False).alias("is_core"))
@@ -191,14 +193,14 @@ def dbscan(df: DataFrame, eps: float = 0.5, min_samples: int = 5, key: str = "sk
         "subs", F.ceil(F.col("n") / F.lit(block_size)).cast("long"))
     placed = points.join(sizes.select("cell", "subs"), "cell").withColumn(
         "block", F.struct("cell", F.pmod(F.xxhash64("pid"), F.col("subs")).alias("sub")))
-    placed = placed.select("pid", "features", "w", "rep", "cell", "block").checkpoint(eager=True)
+    placed = checkpointed(placed.select("pid", "features", "w", "rep", "cell", "block"))
     blocks = placed.select("block", "cell").distinct()
-    pairs = _block_pairs(blocks, dim).checkpoint(eager=True)
+    pairs = checkpointed(_block_pairs(blocks, dim))
     density = _near(placed.select("pid", "features", "block"),
                     placed.select("features", F.col("w").cast("double").alias("value"), "block"),
                     pairs, eps, "sum")
     flags = placed.join(density, "pid").withColumn("core", F.col("value") >= min_samples)
-    flags = flags.select("pid", "features", "block", "rep", "core").checkpoint(eager=True)
+    flags = checkpointed(flags.select("pid", "features", "block", "rep", "core"))
     cores = flags.where("core").select("pid", "features", "block", "rep")
     labels = _propagate(cores.select("pid", "features", "block"), pairs, eps)
     names = labels.join(cores.select("pid", "rep"), "pid").groupBy("label").agg(F.min("rep").alias("name"))

@@ -42,15 +42,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Only when the session names none (a local run or a test) is a fresh local
-    folder created and registered, so that checkpoints and scratch tables always
-    land in one place that every executor can reach.
+    folder registered as the context's checkpoint folder, so that checkpoints
+    and scratch tables always land in one place that every executor can reach.
+    ``spark.checkpoint.dir`` itself is fixed when the context starts and is
+    never changed here.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="talentlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
@@ -60,3 +59,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of ``name``."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """``df`` written to the shared checkpoint folder and read back (lineage cut).
+
+    The folder is the one ``spark.checkpoint.dir`` names; see
+    :func:`checkpoint_root`.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
