@@ -16,8 +16,6 @@ from pyspark.sql import types as T
 from talentlens.functions.claims import PROFICIENCY_LEVELS, clean_label, clean_text, proficiency_score
 from talentlens.operators.common import shared
 
-PRIORITY_BANDS = {"high": 5, "medium": 3, "low": 1}
-
 DEFAULT_THRESHOLD = 3
 
 # The critical skills a shortfall check looks at when the caller names none.

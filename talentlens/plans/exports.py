@@ -75,7 +75,9 @@ def refresh_dashboard(spark: SparkSession, claims: DataFrame, targets: DataFrame
     """Cluster skills, then write the headline metrics, cluster cards and gap table.
 
     Outputs under ``output_dir``: ``headline.json``, ``clusters.json`` (cards)
-    and ``gaps.csv``; each is read back and returned.
+    and ``gaps.csv``; each is read back and returned. The claims feed three
+    outputs, so they are kept for the duration of the refresh and released
+    once everything is written.
     """
     claims = claims.persist(StorageLevel.MEMORY_AND_DISK)
     run = run_skill_clustering(spark, claims, f"{output_dir}/results")
@@ -85,6 +87,7 @@ def refresh_dashboard(spark: SparkSession, claims: DataFrame, targets: DataFrame
     write_json(cards, f"{output_dir}/clusters.json")
     prioritised = gaps.gap_priority(gaps.skill_gaps(claims, gaps.current_staffing_targets(targets)))
     gap_table = export_gap_report(prioritised, f"{output_dir}/gaps.csv")
+    claims.unpersist()
     return DashboardData(
         read_json(spark, f"{output_dir}/headline.json", HEADLINE_SCHEMA),
         read_json(spark, f"{output_dir}/clusters.json", "id int, name string, skills array<string>, count bigint"),
