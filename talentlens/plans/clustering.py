@@ -81,7 +81,7 @@ def distinct_vector_count(features: DataFrame, features_col: str = "features") -
 
 def kmeans_assign(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """The skill profile with a K-Means ``cluster_id`` (k = 5, best of 10 starts)."""
-    feats = km.materialize(skill_features(spark, tables_dir))
+    feats = skill_features(spark, tables_dir)
     model = fit_skill_models(feats, [k])[k]
     return km.assign_clusters(feats, model).select("skill", *PROFILE_FEATURES, "cluster_id")
 
@@ -101,7 +101,7 @@ def select_k(spark: SparkSession, tables_dir: str, ks=SELECT_K_RANGE) -> DataFra
 
 def cluster_centers(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Standardized centre of every cluster of the k = 5 partition, one row per feature."""
-    feats = km.materialize(skill_features(spark, tables_dir))
+    feats = skill_features(spark, tables_dir)
     model = fit_skill_models(feats, [k])[k]
     rows = [(j, name, float(v)) for j, c in enumerate(model.centers) for name, v in zip(PROFILE_FEATURES, c)]
     schema = "cluster_id int, feature string, center double"
@@ -119,7 +119,7 @@ def elbow_rows(inertias: dict[int, float]) -> list[tuple]:
 
 def elbow_curve(spark: SparkSession, tables_dir: str, ks=ELBOW_K_RANGE) -> DataFrame:
     """Inertia of K-Means for each feasible k in 3..9 with the elbow marked."""
-    feats = km.materialize(skill_features(spark, tables_dir))
+    feats = skill_features(spark, tables_dir)
     n = distinct_vector_count(feats)
     feasible = [k for k in ks if k <= n]
     models = fit_skill_models(feats, feasible) if feasible else {}
