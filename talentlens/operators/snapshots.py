@@ -97,3 +97,23 @@ def upsert_current_skills(current: DataFrame | None, incoming: DataFrame) -> Dat
         rows = current.select(*cols).unionByName(rows)
     order = ["snapshot_date"] + [c for c in SURVIVOR_ORDER if c in cols]
     return deduplicate_claims(rows, keys=("employee_id", "skill"), order=order).select(*cols)
+
+
+def department_trend(snapshots: DataFrame) -> DataFrame:
+    """Per department and snapshot: headcount, distinct skills and mean proficiency.
+
+    Each row also carries the change since the department's previous snapshot
+    (NULL at its first). A NULL department is a group of its own. The window
+    runs over one row per (department, snapshot date).
+    """
+    per_date = snapshots.groupBy("snapshot_date", "department").agg(
+        F.count_distinct("employee_id").cast("long").alias("headcount"),
+        F.count_distinct("skill").cast("long").alias("skills"),
+        F.avg("proficiency_score").alias("avg_proficiency"),
+    )
+    w = Window.partitionBy("department").orderBy("snapshot_date")
+    return per_date.select(
+        "snapshot_date", "department", "headcount", "skills", "avg_proficiency",
+        (F.col("headcount") - F.lag("headcount").over(w)).alias("headcount_change"),
+        (F.col("avg_proficiency") - F.lag("avg_proficiency").over(w)).alias("avg_proficiency_change"),
+    )

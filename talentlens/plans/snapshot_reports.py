@@ -57,6 +57,17 @@ SELECT employee_id, skill, snapshot_date, previous_date, previous_score, score F
 WHERE previous_date IS NOT NULL AND score <> previous_score
 """
 
+DEPARTMENT_TREND_SQL = f"""
+WITH d AS (
+  SELECT snapshot_date, department, count(DISTINCT employee_id) AS headcount,
+         count(DISTINCT skill) AS skills, avg(proficiency_score) AS avg_proficiency
+  FROM ({SNAPSHOT_CLAIMS_SQL}) c GROUP BY snapshot_date, department)
+SELECT snapshot_date, department, headcount, skills, avg_proficiency,
+       headcount - lag(headcount) OVER w AS headcount_change,
+       avg_proficiency - lag(avg_proficiency) OVER w AS avg_proficiency_change
+FROM d WINDOW w AS (PARTITION BY department ORDER BY snapshot_date)
+"""
+
 CURRENT_SKILLS_UPSERT_SQL = f"""
 SELECT employee_id, skill, name, department, proficiency, proficiency_score,
        years_experience, snapshot_date
@@ -85,6 +96,11 @@ def employee_skill_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.employee_skill_progress(snapshot_scores(spark, tables_dir))
 
 
+def department_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headcount, distinct skills and mean proficiency per department and snapshot, with changes."""
+    return snapshots.department_trend(snapshot_claims(spark, tables_dir))
+
+
 def run_current_skills_upsert(spark: SparkSession, raw: DataFrame, output_path: str,
                               current_path: str | None = None) -> DataFrame:
     """Upsert dated snapshots into the current-skills table and write it.

@@ -36,6 +36,7 @@ CASES = [
     (N.skill_trend, N.SKILL_TREND_SQL),
     (N.employee_skill_progress, N.EMPLOYEE_SKILL_PROGRESS_SQL),
     (N.current_skills_upsert, N.CURRENT_SKILLS_UPSERT_SQL),
+    (N.department_trend, N.DEPARTMENT_TREND_SQL),
     (A.current_assessments, A.CURRENT_ASSESSMENTS_SQL),
     (A.training_recommendations, A.TRAINING_RECOMMENDATIONS_SQL),
     (A.employee_weak_skills, A.EMPLOYEE_WEAK_SKILLS_SQL),
