@@ -85,8 +85,11 @@ def _local_components(x: np.ndarray, labels: np.ndarray, limit: float) -> np.nda
     for start, block in _within(x, x, limit):
         near[start:start + len(block)] = block
     current = labels.copy()
+    rows = max(1, 2_000_000 // max(1, len(x)))
     while True:
-        spread = np.where(near, current[None, :], np.inf).min(axis=1)
+        spread = np.empty(len(x))
+        for start in range(0, len(x), rows):
+            spread[start:start + rows] = np.where(near[start:start + rows], current[None, :], np.inf).min(axis=1)
         updated = np.minimum(current, spread)
         if np.array_equal(updated, current):
             return current
