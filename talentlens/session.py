@@ -8,8 +8,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps and adaptive execution, which
-# coalesces small shuffle partitions and splits skewed join partitions at run time.
+# coalesces small shuffle partitions and splits skewed join partitions at run
+# time. The jobs are non-interactive, so the web UI and console progress bars
+# are off; stage and task times go to the event log when one is configured.
 DEFAULT_CONF = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
