@@ -189,3 +189,18 @@ def test_dbscan_matches_brute_force(spark, block_size):
 def test_offsets_cover_neighbouring_cells():
     combos = list(itertools.product((-1, 0, 1), repeat=3))
     assert len(combos) == 27
+
+
+def test_lloyd_step_sums_agree_on_both_reduction_paths(spark):
+    rng = np.random.default_rng(9)
+    df = frame(spark, np.round(rng.normal(size=(60, 2)), 2)).repartition(5)
+    points = km.materialize(km.weighted_points(df))
+    centers = [[[0.0, 0.0], [1.0, 1.0], [-1.0, 0.5]], [[0.5, -0.5], [2.0, 0.0]]]
+    on_driver = km._lloyd_step(points, centers, 2, reduce_on_driver=True)
+    in_spark = km._lloyd_step(points, centers, 2, reduce_on_driver=False)
+    for cand in (0, 1):
+        assert set(on_driver[cand]) == set(in_spark[cand])
+        for j, row in on_driver[cand].items():
+            other = in_spark[cand][j]
+            assert math.isclose(row["w"], other["w"]) and math.isclose(row["cost"], other["cost"], rel_tol=1e-12)
+            assert np.allclose(row["s"], other["s"]) and math.isclose(row["far"]["d2"], other["far"]["d2"])
