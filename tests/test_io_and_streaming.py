@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from talentlens.operators.cleaning import clean_scores, clean_skills
+from talentlens.operators.profiles import skill_profile
 from talentlens.plans.exports import export_gap_report
 from talentlens.schemas import CLAIMS_SCHEMA, RAW_CSV_SCHEMA, SKILL_RECORDS_SCHEMA
 from talentlens.session import scratch_path
@@ -88,3 +89,22 @@ def test_stream_merge_equals_batch_etl_across_restarts(spark):
                                                 max_files_per_trigger=1, compact_every=2)
     expected = clean_skills(spark.createDataFrame(first + second, SKILL_RECORDS_SCHEMA))
     assert sorted(merged.collect()) == sorted(expected.collect())
+
+
+def test_profile_refresh_equals_batch_profile(spark):
+    def rec(e, s, p, y, f, day):
+        return (e, "n", "d", s, p, y, f, T0 + datetime.timedelta(days=day))
+    first = [rec("e1", "go", "Beginner", "1", "f1", 0), rec("e2", "go", "Expert", "2", "f1", 0),
+             rec("e1", "rust", "Advanced", None, "f2", 1)]
+    second = [rec("e1", "go", "Expert", "4", "f3", 2), rec("e3", "rust", "guru", "7", "f4", 3),
+              rec("e2", "GO ", "Beginner", "9", "late_f1", 4)]
+    root = scratch_path(spark, "profile_stream_test")
+    _land(spark, first, f"{root}/land/a")
+    claims_stream.run_profile_refresh(spark, f"{root}/land/*/upload=*/", f"{root}/table", f"{root}/profile",
+                                      f"{root}/checkpoint", max_files_per_trigger=1, compact_every=2)
+    _land(spark, second, f"{root}/land/b")
+    profile = claims_stream.run_profile_refresh(spark, f"{root}/land/*/upload=*/", f"{root}/table",
+                                                f"{root}/profile", f"{root}/checkpoint",
+                                                max_files_per_trigger=1, compact_every=2)
+    expected = skill_profile(clean_skills(spark.createDataFrame(first + second, SKILL_RECORDS_SCHEMA)))
+    assert sorted(profile.collect()) == sorted(expected.collect())
