@@ -90,3 +90,15 @@ def test_score_only_path_prunes_and_hash_aggregates(spark, small_dir):
     plan = skill_profile(clean_scores(raw), keys_unique=True)._jdf.queryExecution().executedPlan().toString()
     assert "loaded_at" not in plan and "source_file" not in plan and "department" not in plan
     assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+def test_department_filter_rules(spark):
+    from talentlens.operators.profiles import department_skill_profile, filter_department
+    rows = [("e1", "n", "Ops", "go", "Expert", "1"), ("e2", "n", "ops", "go", "Expert", "1"),
+            ("e3", "n", None, "go", "Expert", "1")]
+    claims = clean_skills(raw_df(spark, rows))
+    assert filter_department(claims, "all").count() == 3
+    assert filter_department(claims, None).count() == 3
+    assert [r.employee_id for r in filter_department(claims, "Ops").collect()] == ["e1"]
+    profile = department_skill_profile(claims, "Ops", keys_unique=True).collect()
+    assert [(r.skill, r.employee_count) for r in profile] == [("GO", 1)]
