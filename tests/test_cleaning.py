@@ -1,5 +1,10 @@
 from talentlens.operators.cleaning import clean_scores, clean_skills, prepare_claims
-from talentlens.operators.profiles import skill_profile, skill_profile_rows
+from talentlens.operators.profiles import (
+    department_skill_profile,
+    filter_department,
+    skill_profile,
+    skill_profile_rows,
+)
 from talentlens.schemas import RAW_CSV_SCHEMA
 
 # Made-up raw claims that exercise each cleaning rule.
@@ -93,7 +98,6 @@ def test_score_only_path_prunes_and_hash_aggregates(spark, small_dir):
 
 
 def test_department_filter_rules(spark):
-    from talentlens.operators.profiles import department_skill_profile, filter_department
     rows = [("e1", "n", "Ops", "go", "Expert", "1"), ("e2", "n", "ops", "go", "Expert", "1"),
             ("e3", "n", None, "go", "Expert", "1")]
     claims = clean_skills(raw_df(spark, rows))
