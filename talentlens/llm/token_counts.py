@@ -2,9 +2,9 @@
 
 A text is cut after white space into leaves of about 2,000 characters. A
 segment tree holds the token count of every leaf and the sums above them; its
-root is the count of the whole text. An edit changes the leaves it touches,
-and the next one where it removes the white space between them. Only these are
-encoded again, then the sums above them are put right.
+root is the count of the whole text. An edit changes the leaves that hold it
+and the characters beside it, which may become part of other words. Only these
+leaves are encoded again, then the sums above them are put right.
 """
 
 from __future__ import annotations
@@ -14,13 +14,15 @@ from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlens.llm.corpus import id_and_text, read_documents
+from talentlens.llm.corpus import read_documents
+from talentlens.llm.pii import find_pii
 from talentlens.llm.tokens import WordEncoder, tokenizer_path, word_encoder
 
 LEAF_CHARS = 2000
+EDITS = "array<struct<start:int,end:int,replacement:string>>"
 _SPACE = re.compile(r"[ \t-\r]")
 
 
@@ -53,8 +55,8 @@ def apply_edits(text: str, ends: list[int], tree: list[int], edits: list[tuple[i
     size, last = len(ends), len(ends) - 1
     regions: list[list] = []  # first leaf, last leaf, edits
     for start, end, new in edits:
-        first = min(bisect_right(ends, start), last)
-        final = min(bisect_right(ends, max(start, end)), last)
+        first = min(bisect_right(ends, max(0, start - 1)), last)
+        final = min(bisect_right(ends, end), last)
         if regions and first <= regions[-1][1]:
             regions[-1][1] = max(regions[-1][1], final)
             regions[-1][2].append((start, end, new))
@@ -92,11 +94,11 @@ def apply_edits(text: str, ends: list[int], tree: list[int], edits: list[tuple[i
     return "".join(out), new_ends, tree, sum(map(len, changed))
 
 
-def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``doc_id, text, n_tokens, leaf_ends, tree`` of every document.
+def count_tokens(docs: DataFrame, tokenizer: str, edits: Column | None = None) -> DataFrame:
+    """``doc_id, text, edits, n_tokens, leaf_ends, tree`` of every document.
 
     An empty or null text has no tokens. Keep the result to count edited
-    versions by :func:`recount_tokens`.
+    versions by :func:`recount_tokens`, with ``edits`` given here or set later.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = word_encoder(tokenizer)
@@ -108,8 +110,9 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
             yield batch.assign(n_tokens=[t[1] for t in trees], leaf_ends=ends, tree=trees)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return id_and_text(docs).mapInPandas(
-        count, f"doc_id {kind}, text string, n_tokens long, leaf_ends array<int>, tree array<int>")
+    wanted = (F.lit(None) if edits is None else edits).cast(EDITS).alias("edits")
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), wanted).mapInPandas(
+        count, f"doc_id {kind}, text string, edits {EDITS}, n_tokens long, leaf_ends array<int>, tree array<int>")
 
 
 def recount_tokens(counted: DataFrame, tokenizer: str) -> DataFrame:
@@ -117,7 +120,8 @@ def recount_tokens(counted: DataFrame, tokenizer: str) -> DataFrame:
 
     ``edits`` is an array of (start, end, replacement) in code points of the
     text, in order and without overlap; null or empty leaves a document as it
-    is. Adds ``n_encoded``, the number of characters encoded again.
+    is. Adds ``n_tokens_before`` and ``n_encoded``, the number of characters
+    encoded again.
     """
     def recount(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = word_encoder(tokenizer)
@@ -127,9 +131,20 @@ def recount_tokens(counted: DataFrame, tokenizer: str) -> DataFrame:
                 edits = [] if row.edits is None else [(e["start"], e["end"], e["replacement"]) for e in row.edits]
                 text, ends, tree, encoded = apply_edits(
                     row.text, list(row.leaf_ends), list(row.tree), edits, encoder)
-                rows.append((row.doc_id, text, tree[1], ends, tree, encoded))
-            yield pd.DataFrame(rows, columns=["doc_id", "text", "n_tokens", "leaf_ends", "tree", "n_encoded"])
+                rows.append((row.doc_id, text, row.n_tokens, tree[1], ends, tree, encoded))
+            yield pd.DataFrame(rows, columns=["doc_id", "text", "n_tokens_before", "n_tokens", "leaf_ends", "tree",
+                                              "n_encoded"])
 
     kind = counted.schema["doc_id"].dataType.simpleString()
-    return counted.mapInPandas(recount, f"doc_id {kind}, text string, n_tokens long, leaf_ends array<int>, "
-                                        "tree array<int>, n_encoded long")
+    return counted.mapInPandas(recount, f"doc_id {kind}, text string, n_tokens_before long, n_tokens long, "
+                                        "leaf_ends array<int>, tree array<int>, n_encoded long")
+
+
+def recount_after_redaction(spark: SparkSession, tables_dir: str, tokenizer_folder: str | None = None,
+                            placeholder: str = "[email]") -> DataFrame:
+    """Token counts of every document before and after e-mail addresses are replaced."""
+    path = tokenizer_path(tokenizer_folder)
+    found = find_pii(read_documents(spark, tables_dir), ["email"])
+    edits = F.transform("spans", lambda s: F.struct(s["start"], s["end"], F.lit(placeholder)))
+    return recount_tokens(count_tokens(found, path, edits), path).select(
+        "doc_id", "n_tokens_before", "n_tokens", "n_encoded")
