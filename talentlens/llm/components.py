@@ -24,7 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not now[0]:
             break
         ways = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        nearest = ways.groupBy("a").agg(F.min("b").alias("low"))
+        # Written first, so that Spark can split the join for a node that most others link to.
+        nearest = checkpointed(ways.groupBy("a").agg(F.min("b").alias("low")))
         larger = (ways.join(nearest, "a").where("b > a")
                   .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
         nearest = larger.groupBy("a").agg(F.min("b").alias("low"))

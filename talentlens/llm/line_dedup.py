@@ -112,7 +112,8 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_LINE_CHARS,
     runs = LineRuns(spark, scratch_path(spark, "line-runs"))
     for batch in newest_first(hashes):
         runs.add(batch)
-    shared = merged(runs.rows()).where(F.col("n_documents") >= min_documents).select("hash", "holder")
+    # Written first, so that Spark can split the join below where a third of all documents hold one line.
+    shared = checkpointed(merged(runs.rows()).where(F.col("n_documents") >= min_documents).select("hash", "holder"))
     dropped = (hashes.select("doc_id", F.posexplode("hashes").alias("position", "hash"))
                .where(F.col("hash").isNotNull()).join(shared, "hash").where(F.col("doc_id") != F.col("holder"))
                .groupBy("doc_id").agg(F.sort_array(F.collect_set("position")).alias("dropped")))
