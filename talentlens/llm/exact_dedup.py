@@ -36,8 +36,8 @@ def chunk_digests(docs: DataFrame) -> DataFrame:
 
 def recipes(chunks: DataFrame) -> DataFrame:
     """``doc_id, text_sha256, recipe``: each document's chunk identifiers in order."""
-    clashes = (chunks.groupBy("hash").agg(F.sort_array(F.collect_set("digest")).alias("digests"))
-               .where(F.size("digests") > 1))
+    clashes = checkpointed(chunks.groupBy("hash").agg(F.sort_array(F.collect_set("digest")).alias("digests"))
+                           .where(F.size("digests") > 1))
     number = F.coalesce(F.array_position("digests", F.col("digest")), F.lit(1))
     return (chunks.join(clashes, "hash", "left")
             .groupBy("doc_id", "text_sha256")
@@ -50,10 +50,15 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     Of equal texts the one with the largest ``doc_id`` is kept. Null and empty
     texts are equal. Documents without an id lose to any that has one.
     """
-    listed = recipes(checkpointed(chunk_digests(docs)))
-    groups = listed.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return listed.join(groups, "recipe").select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+    listed = checkpointed(recipes(checkpointed(chunk_digests(docs))))
+    # Written first, the groups meet the documents in a join that Spark can split where one text has many copies.
+    groups = checkpointed(listed.groupBy("recipe")
+                          .agg(F.max("doc_id").alias("last_id"), F.count(F.lit(1)).alias("copies"))
+                          .where("copies > 1"))
+    keep_id = F.coalesce("last_id", "doc_id")
+    return listed.join(groups, "recipe", "left").select(
+        "doc_id", keep_id.alias("keep_id"), F.coalesce("copies", F.lit(1)).cast("long").alias("group_size"),
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
         F.lower(F.hex("text_sha256")).alias("text_sha256"))
 
 
