@@ -17,7 +17,7 @@ DEFAULT_SCORE = 2
 
 # Years as typed: optional sign, ASCII digits, then an optional fraction. The
 # integer part (group 1) is the value, which truncates toward zero.
-YEARS_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+YEARS_PATTERN = r"\A([+-]?[0-9]+)([.][0-9]*)?\z"
 
 # Snapshot date carried in an upload's file name, e.g. skills_data_20250407.csv.
 SNAPSHOT_PATTERN = r"skills_data_([0-9]{8})"

@@ -177,6 +177,9 @@ def _propagate(cores: DataFrame, pairs: DataFrame, eps: float) -> DataFrame:
 def dbscan(df: DataFrame, eps: float = 0.5, min_samples: int = 5, key: str = "skill",
            features_col: str = "features", block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Rows ``(key, cluster_id, is_core)``: the density cluster of every row, -1 for noise."""
+    # Sums merged in another order can differ in the last digit, and the vectors
+    # are joined on below, so they are computed once.
+    df = checkpointed(df.select(key, features_col))
     # Node ids come from monotonically_increasing_id, fixed by the checkpoint;
     # they stay below 2**53, so labels carried as doubles by the kernel are exact.
     points = (df.groupBy(F.col(features_col).alias("features"))

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentlens.operators.common import shared
-
 
 def skill_profile(claims: DataFrame, keys_unique: bool = False) -> DataFrame:
     """One row per skill: distinct holders, mean score, mean years (NULLs skipped).
@@ -33,24 +31,15 @@ def skill_profile_rows(claims: DataFrame) -> DataFrame:
     )
 
 
-def approx_skill_holders(claims: DataFrame, relative_sd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_skill_holders(claims: DataFrame, log_size: int = 14) -> DataFrame:
     """Estimated distinct holders per skill, cheap on very large claim tables.
 
-    ``claims`` need not be deduplicated. A HyperLogLog++ sketch per skill is
-    merged map-side, so the shuffle carries one fixed-size sketch per skill
-    and partition and no (employee, skill) deduplication happens. A sketch
-    can be off by one on a small skill, which is a large relative error, so
-    skills estimated below ``exact_below`` holders are counted exactly. That
-    second pass shuffles only the small skills' keys; above the threshold the
-    sketch's 1% relative deviation keeps estimates well within 5%.
+    ``claims`` need not be deduplicated. A theta sketch per skill is merged
+    map-side, so the shuffle carries one bounded sketch per skill and partition.
+    Up to 2^``log_size`` holders the count is exact, beyond it within about 1%.
     """
-    sketch = shared(claims.groupBy("skill").agg(
-        F.approx_count_distinct("employee_id", relative_sd).alias("estimate")))
-    small = sketch.where(F.col("estimate") < exact_below).select("skill")
-    exact = (claims.select("skill", "employee_id").join(small, "skill", "left_semi")
-             .groupBy("skill").agg(F.count_distinct("employee_id").alias("exact")))
-    return sketch.join(exact, "skill", "left").select(
-        "skill", F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("holders_estimate"))
+    return claims.groupBy("skill").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("employee_id", log_size)).cast("double").alias("holders_estimate"))
 
 
 def filter_department(claims: DataFrame, department: str | None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from talentlens.operators import assessments, matrix
-from talentlens.plans.etl import CLEAN_CLAIMS_SQL, clean_claims
+from talentlens.plans.etl import CLEAN_CLAIMS_SQL, department_claims
 from talentlens.session import scratch_path
 from talentlens.sources.tables import read_assessments, register_path
 
@@ -154,11 +154,11 @@ def employee_cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def employee_skill_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claims as one row per employee with a score column per critical skill."""
-    return matrix.employee_skill_matrix(clean_claims(spark, tables_dir))
+    return matrix.employee_skill_matrix(department_claims(spark, tables_dir))
 
 
 def training_recommendations_from_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training recommendations from claims; an unclaimed skill scores 0."""
-    wide = matrix.employee_skill_matrix(clean_claims(spark, tables_dir), fill=0)
+    wide = matrix.employee_skill_matrix(department_claims(spark, tables_dir), fill=0)
     return assessments.training_recommendations(wide)
 

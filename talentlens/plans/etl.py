@@ -90,6 +90,15 @@ def scored_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_scores(raw_claims(spark, tables_dir))
 
 
+def department_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned claims without names and load details, for reports by department.
+
+    The surviving claim is the same: these columns rank before the ones left out.
+    """
+    return clean_skills(raw_claims(spark, tables_dir).select(
+        "employee_id", "department", "skill", "proficiency", "years_experience"))
+
+
 def prepared_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised, keyed and scored claims, before deduplication."""
     return prepare_claims(raw_claims(spark, tables_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from talentlens.operators import gaps
-from talentlens.plans.etl import CLEAN_CLAIMS_SQL, clean_claims, scored_claims
+from talentlens.plans.etl import CLEAN_CLAIMS_SQL, department_claims, scored_claims
 from talentlens.sources.tables import read_skill_requests, read_staffing_targets
 
 CURRENT_STAFFING_TARGETS_SQL = """
@@ -98,7 +98,7 @@ def gap_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def department_skill_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Department targets against the department's own holders, with bands."""
-    return gaps.department_skill_gaps(clean_claims(spark, tables_dir),
+    return gaps.department_skill_gaps(department_claims(spark, tables_dir),
                                       current_staffing_targets(spark, tables_dir))
 
 
@@ -109,5 +109,5 @@ def critical_skill_shortfall(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_shortfall_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored shortfall request answered in one job."""
-    return gaps.request_shortfall_batch(clean_claims(spark, tables_dir),
+    return gaps.request_shortfall_batch(department_claims(spark, tables_dir),
                                         read_skill_requests(spark, tables_dir))

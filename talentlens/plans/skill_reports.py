@@ -10,6 +10,7 @@ from talentlens.plans.etl import (
     CLEAN_CLAIMS_SQL,
     PREPARED_CLAIMS_SQL,
     clean_claims,
+    department_claims,
     prepared_claims,
     scored_claims,
 )
@@ -57,7 +58,7 @@ def approx_skill_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def department_skill_profile(spark: SparkSession, tables_dir: str,
                              department: str = DEFAULT_DEPARTMENT) -> DataFrame:
     """The skill profile of one department (``'all'`` for every department)."""
-    return profiles.department_skill_profile(clean_claims(spark, tables_dir), department,
+    return profiles.department_skill_profile(department_claims(spark, tables_dir), department,
                                              keys_unique=True)
 
 
@@ -141,7 +142,7 @@ def skill_distribution(spark: SparkSession, tables_dir: str, n: int = 20) -> Dat
 
 def team_composition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holders, department headcount, share and mean score per department and skill."""
-    return reports.team_composition(clean_claims(spark, tables_dir))
+    return reports.team_composition(department_claims(spark, tables_dir))
 
 
 def proficiency_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

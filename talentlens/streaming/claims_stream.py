@@ -155,8 +155,12 @@ def read_profile_table(spark: SparkSession, profile_dir: str) -> DataFrame:
 
 
 def upload_stream(spark: SparkSession, landing_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed upload files (Parquet, skill-record schema) as a stream, oldest first."""
-    reader = spark.readStream.schema(SKILL_RECORDS_SCHEMA)
+    """Landed upload files (Parquet, skill-record schema) as a stream, oldest first.
+
+    Files are read however old they are. By default Spark passes over those a
+    week older than the newest, which would lose late uploads.
+    """
+    reader = spark.readStream.schema(SKILL_RECORDS_SCHEMA).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing_glob)

@@ -106,3 +106,10 @@ def test_department_filter_rules(spark):
     assert [r.employee_id for r in filter_department(claims, "Ops").collect()] == ["e1"]
     profile = department_skill_profile(claims, "Ops", keys_unique=True).collect()
     assert [(r.skill, r.employee_count) for r in profile] == [("GO", 1)]
+
+
+def test_years_that_end_in_a_line_break_are_junk(spark):
+    from talentlens.functions.claims import years_as_int
+
+    typed = spark.createDataFrame([("7",), ("7\n",), ("7.5",), ("7.5\n",)], "y string")
+    assert [r[0] for r in typed.select(years_as_int("y")).collect()] == [7, None, 7, None]

@@ -196,11 +196,19 @@ def test_lloyd_step_sums_agree_on_both_reduction_paths(spark):
     df = frame(spark, np.round(rng.normal(size=(60, 2)), 2)).repartition(5)
     points = km.materialize(km.weighted_points(df))
     centers = [[[0.0, 0.0], [1.0, 1.0], [-1.0, 0.5]], [[0.5, -0.5], [2.0, 0.0]]]
-    on_driver = km._lloyd_step(points, centers, 2, reduce_on_driver=True)
-    in_spark = km._lloyd_step(points, centers, 2, reduce_on_driver=False)
+    together = km._lloyd_step(points.coalesce(1), centers, 2)
+    apart = km._lloyd_step(points.repartition(5), centers, 2)
     for cand in (0, 1):
-        assert set(on_driver[cand]) == set(in_spark[cand])
-        for j, row in on_driver[cand].items():
-            other = in_spark[cand][j]
+        assert set(together[cand]) == set(apart[cand])
+        for j, row in together[cand].items():
+            other = apart[cand][j]
             assert math.isclose(row["w"], other["w"]) and math.isclose(row["cost"], other["cost"], rel_tol=1e-12)
             assert np.allclose(row["s"], other["s"]) and math.isclose(row["far"]["d2"], other["far"]["d2"])
+
+
+def test_kmeans_seeds_from_all_of_many_vectors(spark):
+    """Three far groups of 2,000 distinct vectors each are told apart."""
+    rng = np.random.default_rng(8)
+    x = np.concatenate([rng.normal(size=(2000, 2)) + [c, c] for c in (0, 100, 300)])
+    model = km.fit_kmeans(km.materialize(km.weighted_points(frame(spark, x))), [3])[3]
+    assert np.allclose(sorted(c[0] for c in model.centers), [0, 100, 300], atol=0.2)

@@ -1,3 +1,4 @@
+import pytest
 import datetime
 
 from hypothesis import given, settings
@@ -108,3 +109,33 @@ def test_profile_refresh_equals_batch_profile(spark):
                                                 max_files_per_trigger=1, compact_every=2)
     expected = skill_profile(clean_skills(spark.createDataFrame(first + second, SKILL_RECORDS_SCHEMA)))
     assert sorted(profile.collect()) == sorted(expected.collect())
+
+
+def test_csv_columns_are_read_by_name(spark, tmp_path):
+    from talentlens.sources.csv_files import read_raw_csv, read_csv
+    from talentlens.schemas import RAW_CSV_SCHEMA
+
+    (tmp_path / "a.csv").write_text("name,extra,skill,employee_id,proficiency,department,years_experience\nAda,x,SQL,e1,Expert,IT,3\n")
+    row = read_raw_csv(spark, str(tmp_path), with_source=True).first()
+    assert (row["employee_id"], row["name"], row["skill"]) == ("e1", "Ada", "SQL") and row["source_file"].endswith("a.csv")
+    assert read_csv(spark, str(tmp_path), RAW_CSV_SCHEMA, keep_extra=True).first()["extra"] == "x"
+    (tmp_path / "a.csv").write_text("name,skill\nAda,SQL\n")
+    with pytest.raises(ValueError, match="employee_id"):
+        read_raw_csv(spark, str(tmp_path))
+
+
+def test_old_uploads_are_still_read(spark, small_dir, tmp_path):
+    import os
+    import time
+
+    from talentlens.streaming.claims_stream import upload_stream
+
+    rows = spark.read.parquet(f"{small_dir}/skill_records.parquet").limit(5)
+    for name, days in (("new", 0), ("old", 30)):
+        rows.coalesce(1).write.parquet(str(tmp_path / "uploads" / name))
+        for file in (tmp_path / "uploads" / name).iterdir():
+            os.utime(file, (time.time() - days * 86400,) * 2)
+    query = (upload_stream(spark, f"{tmp_path}/uploads/*").writeStream.format("memory").queryName("old_uploads")
+             .option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start())
+    query.awaitTermination(120)
+    assert spark.table("old_uploads").count() == 10
