@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -16,7 +17,10 @@ import numpy as np
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 # Distinct words a Python worker remembers (about 200 bytes each).
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 400_000
+
+# Texts whose new words are encoded together; what is remembered can grow by their words.
+TEXTS_AT_ONCE = 500
 
 # Words of printable ASCII and Latin-1 letters can skip the tokenizer's Unicode
 # normalisation, which takes most of its time. They are lower-cased and split as
@@ -82,12 +86,17 @@ class WordEncoder:
             parts = [part.translate(self._latin) for part in parts]
         return [token.id for part in parts for token in self._parts(part)]
 
+    def _places(self, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For the words of each text, where their ids start and how many they are."""
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            for numbers in self._word_numbers(texts[at:at + TEXTS_AT_ONCE]):
+                first = self._starts[numbers]
+                yield first, self._starts[numbers + 1] - first
+
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each UTF-8 text."""
         out = []
-        for numbers in self._word_numbers(texts):
-            first = self._starts[numbers]
-            sizes = self._starts[numbers + 1] - first
+        for first, sizes in self._places(texts):
             ends = np.cumsum(sizes)
             total = int(ends[-1]) if len(ends) else 0
             out.append(self._ids[np.repeat(first - ends + sizes, sizes) + np.arange(total)])
@@ -95,7 +104,7 @@ class WordEncoder:
 
     def count(self, texts: list[bytes]) -> list[int]:
         """How many ids each UTF-8 text has."""
-        return [int((self._starts[n + 1] - self._starts[n]).sum()) for n in self._word_numbers(texts)]
+        return [int(sizes.sum()) for _, sizes in self._places(texts)]
 
 
 @lru_cache(maxsize=1)
