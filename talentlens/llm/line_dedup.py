@@ -1,7 +1,8 @@
 """Removing lines that many documents share, with an index of line hashes.
 
-The index is a set of runs, each sorted by hash and held on a level. A batch of
-documents is joined with the runs: lines that no run holds are new, and the
+The index is a set of runs, each sorted by hash and held on a level. The hashes
+have 128 bits, so that different lines never meet by chance, however many there
+are. A batch of documents is joined with the runs: lines that no run holds are new, and the
 batch is their holder. The batch then becomes a run of its own. Once a level has
 ``fanout`` runs they are merged into one run of the next level, so a new batch
 meets few runs however many came before it.
@@ -33,10 +34,10 @@ def line_key(line: Column) -> Column:
 
 
 def line_hashes(docs: DataFrame, min_chars: int = MIN_LINE_CHARS) -> DataFrame:
-    """``doc_id, hashes``: for each line its key's 64-bit hash, or null if it is short."""
+    """``doc_id, hashes``: for each line its key's 128-bit hash, or null if it is short."""
     def hashed(line: Column) -> Column:
         key = line_key(line)
-        return F.when(F.char_length(key) >= min_chars, F.xxhash64(key))
+        return F.when(F.char_length(key) >= min_chars, F.unhex(F.md5(key)))
 
     return id_and_text(docs).select("doc_id", F.transform(F.split("text", "\n"), hashed).alias("hashes"))
 

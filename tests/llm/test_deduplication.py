@@ -62,10 +62,11 @@ def test_shared_lines_stay_in_the_last_document(make_docs):
 def test_runs_are_compacted_and_keep_the_first_holder(spark, tmp_path):
     runs = line_dedup.LineRuns(spark, str(tmp_path), fanout=2)
     for doc_id in (9, 7, 5, 3, 1):
-        runs.add(spark.createDataFrame([(doc_id, [42, None, doc_id, 42])], "doc_id long, hashes array<long>"))
+        runs.add(spark.createDataFrame([(doc_id, [b"*", None, bytes([doc_id]), b"*"])],
+                                       "doc_id long, hashes array<binary>"))
     assert [len(level) for level in runs.levels] == [1, 0, 1]
-    rows = {r.hash: (r.n_documents, r.holder) for r in line_dedup.merged(runs.rows()).collect()}
-    assert rows == {42: (5, 9), **{i: (1, i) for i in (9, 7, 5, 3, 1)}}
+    rows = {bytes(r.hash): (r.n_documents, r.holder) for r in line_dedup.merged(runs.rows()).collect()}
+    assert rows == {b"*": (5, 9), **{bytes([i]): (1, i) for i in (9, 7, 5, 3, 1)}}
 
 
 def test_fingerprint_matches_its_definition():
