@@ -21,7 +21,8 @@ CRITICAL_SKILLS = {
     "vectra_ml_score": "Vectra ML",
 }
 
-# The skills the training rule checks, in priority order; the first weak one is named.
+# The skills the training rule checks, in priority order; the first weak one is
+# named. Averages are over the same skills unless others are given.
 TRAINING_SKILLS = ["korva_score", "tesseldb_score", "nimbus_cloud_score"]
 
 
@@ -81,13 +82,15 @@ def training_needs_by_department(recommendations: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("employees"))
 
 
-def department_skill_averages(scores: DataFrame) -> DataFrame:
-    """Per department: headcount and unrounded means of three skills, largest first."""
+def _skill(column: str) -> str:
+    return column.removesuffix("_score")
+
+
+def department_skill_averages(scores: DataFrame, columns: list[str] = TRAINING_SKILLS) -> DataFrame:
+    """Per department: headcount and unrounded mean of each score column, largest first."""
     return scores.groupBy("department").agg(
         F.count_distinct("employee_id").cast("long").alias("employee_count"),
-        F.avg("korva_score").alias("avg_korva"),
-        F.avg("tesseldb_score").alias("avg_tesseldb"),
-        F.avg("nimbus_cloud_score").alias("avg_nimbus_cloud"),
+        *[F.avg(c).alias(f"avg_{_skill(c)}") for c in columns],
     ).orderBy(F.desc("employee_count"), F.asc_nulls_first("department"))
 
 
@@ -95,13 +98,10 @@ def _rounded_avg(c: str, places: int = 2):
     return rounded_mean(F.sum(c), F.count(c), places)
 
 
-def department_heatmap(scores: DataFrame) -> DataFrame:
+def department_heatmap(scores: DataFrame, columns: list[str] = ASSESSMENT_SCORE_COLUMNS) -> DataFrame:
     """Department by skill mean scores rounded to two places, with headcount."""
     return scores.groupBy("department").agg(
-        _rounded_avg("korva_score").alias("korva"),
-        _rounded_avg("tesseldb_score").alias("tesseldb"),
-        _rounded_avg("nimbus_cloud_score").alias("nimbus_cloud"),
-        _rounded_avg("vectra_ml_score").alias("vectra_ml"),
+        *[_rounded_avg(c).alias(_skill(c)) for c in columns],
         F.count(F.lit(1)).cast("long").alias("employees"),
     ).orderBy(F.desc("employees"), F.asc_nulls_first("department"))
 
@@ -115,12 +115,9 @@ def strong_skill_count(threshold: int = 3) -> F.Column:
     return total.cast("int")
 
 
-def employee_cluster_profile(labelled: DataFrame) -> DataFrame:
-    """Per employee cluster: size and rounded means of three skills, by cluster."""
-    return labelled.groupBy("cluster_id").agg(
+def employee_cluster_profile(labelled: DataFrame, columns: list[str] = TRAINING_SKILLS) -> DataFrame:
+    """Per employee cluster: size and rounded mean of each score column, by cluster."""
+    return labelled.groupBy(F.col("cluster_id").cast("int").alias("cluster_id")).agg(
         F.count(F.lit(1)).cast("long").alias("employee_count"),
-        _rounded_avg("korva_score").alias("avg_korva"),
-        _rounded_avg("tesseldb_score").alias("avg_tesseldb"),
-        _rounded_avg("nimbus_cloud_score").alias("avg_nimbus_cloud"),
-    ).select(F.col("cluster_id").cast("int"), "employee_count", "avg_korva", "avg_tesseldb",
-             "avg_nimbus_cloud").orderBy("cluster_id")
+        *[_rounded_avg(c).alias(f"avg_{_skill(c)}") for c in columns],
+    ).orderBy("cluster_id")

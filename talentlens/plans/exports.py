@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,7 +13,7 @@ from talentlens.plans.etl import clean_claims, scored_claims
 from talentlens.plans.gap_reports import GAP_PRIORITY_SQL, current_staffing_targets
 from talentlens.plans.skill_model import run_skill_clustering
 from talentlens.schemas import CLAIMS_SCHEMA
-from talentlens.session import scratch_path
+from talentlens.session import checkpointed, scratch_path
 from talentlens.sources.csv_files import read_csv, read_json, write_csv, write_json
 
 GAP_EXPORT_HEADER = ["Skill", "Required", "Current", "Gap", "Priority"]
@@ -76,10 +75,9 @@ def refresh_dashboard(spark: SparkSession, claims: DataFrame, targets: DataFrame
 
     Outputs under ``output_dir``: ``headline.json``, ``clusters.json`` (cards)
     and ``gaps.csv``; each is read back and returned. The claims feed three
-    outputs, so they are kept for the duration of the refresh and released
-    once everything is written.
+    outputs, so they are written once to the shared checkpoint folder.
     """
-    claims = claims.persist(StorageLevel.MEMORY_AND_DISK)
+    claims = checkpointed(claims)
     run = run_skill_clustering(spark, claims, f"{output_dir}/results")
     headline = reports.headline_metrics(claims, run.clusters)
     write_json(headline, f"{output_dir}/headline.json")
@@ -87,7 +85,6 @@ def refresh_dashboard(spark: SparkSession, claims: DataFrame, targets: DataFrame
     write_json(cards, f"{output_dir}/clusters.json")
     prioritised = gaps.gap_priority(gaps.skill_gaps(claims, gaps.current_staffing_targets(targets)))
     gap_table = export_gap_report(prioritised, f"{output_dir}/gaps.csv")
-    claims.unpersist()
     return DashboardData(
         read_json(spark, f"{output_dir}/headline.json", HEADLINE_SCHEMA),
         read_json(spark, f"{output_dir}/clusters.json", "id int, name string, skills array<string>, count bigint"),

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from talentlens.functions.claims import is_dated_file, snapshot_date
 from talentlens.operators import snapshots
 from talentlens.plans.etl import raw_claims
 from talentlens.session import scratch_path
@@ -115,7 +117,25 @@ def run_current_skills_upsert(spark: SparkSession, raw: DataFrame, output_path:
     return spark.read.parquet(output_path)
 
 
+def upsert_snapshots(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame:
+    """Merge the dated snapshots in ``raw`` one after another into a current-skills table.
+
+    Every merge reads the table as the last one left it and writes the next
+    version to its own subfolder of ``folder``, so one that fails leaves the last
+    version whole. The files of a snapshot are picked by name, which the Parquet
+    scan can use to skip row groups.
+    """
+    uploads = (raw.where(is_dated_file("source_file")).select("source_file").distinct()
+               .groupBy(snapshot_date("source_file").alias("day"))
+               .agg(F.collect_list("source_file").alias("files")).orderBy("day").collect())
+    current = None
+    for version, upload in enumerate(uploads):
+        path = f"{folder}/version-{version}"
+        run_current_skills_upsert(spark, raw.where(F.col("source_file").isin(upload["files"])), path, current)
+        current = path
+    return spark.read.parquet(current) if current else run_current_skills_upsert(spark, raw, f"{folder}/version-0")
+
+
 def current_skills_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the current-skills table from every dated snapshot of a tables folder."""
-    out = scratch_path(spark, "current_skills")
-    return run_current_skills_upsert(spark, raw_claims(spark, tables_dir), out)
+    """The current-skills table after every dated snapshot of a tables folder is merged into it."""
+    return upsert_snapshots(spark, raw_claims(spark, tables_dir), scratch_path(spark, "current_skills"))

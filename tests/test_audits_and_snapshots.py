@@ -1,7 +1,9 @@
 import datetime
 
 from talentlens.operators import audits, snapshots
+from talentlens.plans import audit_reports, snapshot_reports
 from talentlens.schemas import SKILL_RECORDS_SCHEMA
+from talentlens.session import scratch_path
 
 D = datetime.datetime
 
@@ -55,3 +57,34 @@ def test_late_files_count_for_their_own_snapshot(spark):
         None, snapshots.dated_claims(records(spark, UPLOADS))).collect()}
     assert current["e1"].proficiency_score == 4 and current["e2"].proficiency_score == 1
     assert current["e2"].snapshot_date == datetime.date(2025, 4, 7)
+
+
+def test_merging_snapshots_equals_a_rebuild(spark):
+    """Whether a snapshot is newer, older or merged before."""
+    first, second, late = (records(spark, [u]) for u in UPLOADS[:3])
+    second = second.unionByName(records(spark, [UPLOADS[3]]))
+    current = None
+    for version, upload in enumerate((second, late, first, second)):
+        path = scratch_path(spark, f"current-{version}")
+        snapshot_reports.run_current_skills_upsert(spark, upload, path, current)
+        current = path
+    merged = sorted(spark.read.parquet(current).collect())
+    assert merged == sorted(snapshots.upsert_current_skills(None, snapshots.dated_claims(records(spark, UPLOADS))).collect())
+    assert merged == sorted(snapshot_reports.upsert_snapshots(
+        spark, records(spark, UPLOADS), scratch_path(spark, "current")).collect())
+    assert [(r.employee_id, r.proficiency_score) for r in merged] == [("e1", 4), ("e2", 1)]
+
+
+def test_merging_no_dated_snapshot_gives_an_empty_table(spark):
+    undated = records(spark, UPLOADS[4:])
+    assert snapshot_reports.upsert_snapshots(spark, undated, scratch_path(spark, "current")).count() == 0
+
+
+def test_input_profile_counts_and_shows_a_row(spark, small_dir):
+    got = audit_reports.input_profile(spark, small_dir).first()
+    raw = spark.read.parquet(f"{small_dir}/skill_records.parquet")
+    assert got.record_count == raw.count() and got.column_names == raw.columns
+    sample = raw
+    for name, value in got.sample.asDict().items():
+        sample = sample.where(sample[name].eqNullSafe(value))
+    assert sample.count() >= 1

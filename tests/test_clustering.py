@@ -79,6 +79,23 @@ def test_silhouette_estimate_is_exact_on_small_input(spark):
     assert est.sampled_points == 40
 
 
+def test_squared_silhouette_of_many_clusters(spark, monkeypatch):
+    """The salted join that very many clusters take gives the same score."""
+    monkeypatch.setattr(sil, "MAX_COPIED_CLUSTERS", 1)
+    rng = np.random.default_rng(8)
+    x, labels = rng.normal(size=(40, 2)), rng.integers(0, 3, size=40)
+    got = sil.silhouette_score(frame(spark, x, labels), metric="sqeuclidean").first().silhouette
+    assert math.isclose(got, brute_silhouette(x, labels, squared=True), rel_tol=1e-9)
+
+
+def test_silhouette_estimate_from_a_sample(spark):
+    rng = np.random.default_rng(12)
+    x, labels = np.repeat(rng.normal(size=(400, 2)), 3, axis=0), np.repeat(rng.integers(0, 3, size=400), 3)
+    est = sil.silhouette_estimate(frame(spark, x, labels), sample_size=600).first()
+    assert est.sampled_points < est.total_points == 1200 and est.std_error > 0
+    assert abs(est.silhouette - brute_silhouette(x, labels)) < 5 * est.std_error
+
+
 def planted(rng, centres, per=15):
     pts = [np.asarray(c) + rng.normal(scale=0.05, size=len(c)) for c in centres for _ in range(per)]
     return np.asarray(pts)

@@ -2,7 +2,8 @@
 
 import numpy as np
 
-from talentlens.plans import clustering, skill_model
+from talentlens.plans import clustering, exports, skill_model, skill_reports
+from talentlens.schemas import PROFILE_FEATURES
 
 
 def nearest_own_mean(points, labels):
@@ -38,7 +39,44 @@ def test_employee_clusters(spark, small_dir):
         assert nearest_own_mean(pts, {r.employee_id: r.cluster for r in rows}) == 2
 
 
+def test_cluster_centers_are_the_means_of_their_skills(spark, small_dir):
+    feats = {r.skill: np.asarray(r.features) for r in clustering.standardize_features(spark, small_dir).collect()}
+    labels = {r.skill: r.cluster_id for r in clustering.kmeans_assign(spark, small_dir).collect()}
+    centers = {(r.cluster_id, r.feature): r.center for r in clustering.cluster_centers(spark, small_dir).collect()}
+    assert len(centers) == 5 * len(PROFILE_FEATURES)
+    for c in range(5):
+        mean = np.mean([feats[s] for s in labels if labels[s] == c], axis=0)
+        assert np.allclose([centers[c, name] for name in PROFILE_FEATURES], mean, atol=1e-9)
+
+
+def test_text_clusters_laws(spark, small_dir):
+    profile = skill_reports.skill_profile(spark, small_dir)
+    feats = {r.skill: np.asarray(r.features) for r in clustering.text_features(profile).collect()}
+    labels = {r.skill: r.cluster_id for r in clustering.cluster_skills_text(spark, small_dir).collect()}
+    assert set(labels) == set(feats)
+    assert nearest_own_mean(feats, labels) == 5
+
+
+def test_run_summary_scores_its_labelling(spark, small_dir):
+    row = skill_model.run_summary(spark, small_dir).first()
+    labelled = clustering.silhouette(spark, small_dir).first().silhouette
+    assert abs(row.silhouette_score - labelled) < 1e-9
+    assert row.num_skills == skill_reports.skill_profile(spark, small_dir).count()
+
+
+def test_dashboard_headline_matches_the_claims(spark, small_dir):
+    row = exports.dashboard_refresh(spark, small_dir).first()
+    profile = skill_reports.skill_profile(spark, small_dir).collect()
+    assert row.total_skills == len(profile) and 3 <= row.total_clusters <= 7
+    assert row.total_employees == skill_reports.headline_metrics(spark, small_dir).first().total_employees
+
+
 def test_model_roundtrip_reproduces_training(spark, small_dir):
+    """A reloaded model puts every skill in the cluster whose members' mean is nearest."""
+    feats = {r.skill: np.asarray(r.features) for r in clustering.standardize_features(spark, small_dir).collect()}
     rows = skill_model.model_roundtrip(spark, small_dir).collect()
-    assert len({r.cluster_id for r in rows}) >= 3
-    assert all(r.distance >= 0 for r in rows)
+    labels = {r.skill: r.cluster_id for r in rows}
+    assert set(labels) == set(feats) and nearest_own_mean(feats, labels) >= 3
+    for r in rows:
+        mean = np.mean([feats[s] for s in labels if labels[s] == r.cluster_id], axis=0)
+        assert abs(np.linalg.norm(feats[r.skill] - mean) - r.distance) < 1e-6
