@@ -28,6 +28,7 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("--input", required=True, help="upload files or folder")
     etl.add_argument("--output", required=True, help="cleaned table folder (replaced)")
     etl.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    etl.add_argument("--keep-extra", action="store_true", help="pass further columns of the uploads through")
 
     cluster = jobs.add_parser("cluster", help="cluster skills and store clusters, statistics, summary")
     cluster.add_argument("--claims", required=True, help="cleaned claims Parquet folder")
@@ -60,7 +61,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(app_name=f"talentlens-{args.job}")
     if args.job == "etl":
         from talentlens.plans.etl import run_skills_etl
-        result = run_skills_etl(spark, args.input, args.output, fmt=args.format)
+        result = run_skills_etl(spark, args.input, args.output, fmt=args.format, keep_extra=args.keep_extra)
         print(f"wrote {result.rows_written} cleaned claims to {result.output_path}")
     elif args.job == "cluster":
         from talentlens.plans.skill_model import run_skill_clustering

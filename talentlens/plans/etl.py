@@ -104,20 +104,20 @@ def prepared_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare_claims(raw_claims(spark, tables_dir))
 
 
-def read_uploads(spark: SparkSession, input_path: str, fmt: str = "parquet") -> DataFrame:
+def read_uploads(spark: SparkSession, input_path: str, fmt: str = "parquet", keep_extra: bool = False) -> DataFrame:
     """Read every upload under ``input_path`` with the all-string raw schema.
 
     ``fmt`` is ``parquet`` for landed tables or ``csv`` for headed CSV exports;
     for CSV the file path of each row becomes ``source_file`` and nothing is
-    trimmed or inferred.
+    trimmed or inferred. Columns beyond the schema are read with ``keep_extra``.
     """
     if fmt == "csv":
         from talentlens.sources.csv_files import read_raw_csv
-        return read_raw_csv(spark, input_path, with_source=True)
+        return read_raw_csv(spark, input_path, with_source=True, keep_extra=keep_extra)
     df = spark.read.parquet(input_path)
     casts = [F.col(f.name).cast(f.dataType).alias(f.name)
              for f in SKILL_RECORDS_SCHEMA.fields if f.name in df.columns]
-    extra = [F.col(c) for c in df.columns if c not in SKILL_RECORDS_SCHEMA.fieldNames()]
+    extra = [F.col(c) for c in df.columns if keep_extra and c not in SKILL_RECORDS_SCHEMA.fieldNames()]
     return df.select(*casts, *extra)
 
 
@@ -129,13 +129,14 @@ class EtlResult:
 
 
 def run_skills_etl(spark: SparkSession, input_path: str, output_path: str,
-                   fmt: str = "parquet", table_name: str = CLAIMS_TABLE) -> EtlResult:
+                   fmt: str = "parquet", table_name: str = CLAIMS_TABLE,
+                   keep_extra: bool = False) -> EtlResult:
     """Clean every upload under ``input_path`` and replace ``output_path`` with it.
 
     One plan and one action: the row count is observed while writing, so the
-    plan runs once.
+    plan runs once. ``keep_extra`` passes further columns of the uploads through.
     """
-    cleaned = clean_skills(read_uploads(spark, input_path, fmt))
+    cleaned = clean_skills(read_uploads(spark, input_path, fmt, keep_extra), keep_extra=keep_extra)
     seen = Observation("skills_etl")
     cleaned.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(output_path)
     rows = int(seen.get["rows"])

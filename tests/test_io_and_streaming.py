@@ -124,6 +124,19 @@ def test_csv_columns_are_read_by_name(spark, tmp_path):
         read_raw_csv(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("fmt", ["csv", "parquet"])
+def test_etl_passes_further_columns_on_request(spark, tmp_path, fmt):
+    from talentlens.plans.etl import run_skills_etl
+
+    rows = [("e1", "Ada", "IT", "SQL", "Expert", "3", "Oslo"), ("e1", "Ada", "IT", "sql ", "Beginner", "9", "Rome")]
+    uploads = spark.createDataFrame(rows, [*RAW_CSV_SCHEMA.fieldNames(), "site"])
+    uploads.coalesce(1).write.format(fmt).option("header", True).save(str(tmp_path / "in"))
+    kept = run_skills_etl(spark, str(tmp_path / "in"), str(tmp_path / "kept"), fmt, "kept_claims", keep_extra=True).table
+    assert [(r.skill, r.proficiency_score, r.site) for r in kept.collect()] == [("SQL", 4, "Oslo")]
+    plain = run_skills_etl(spark, str(tmp_path / "in"), str(tmp_path / "plain"), fmt, "plain_claims").table
+    assert plain.count() == 1 and "site" not in plain.columns
+
+
 def test_old_uploads_are_still_read(spark, small_dir, tmp_path):
     import os
     import time
