@@ -44,14 +44,17 @@ def snapshot_claims(raw: DataFrame) -> DataFrame:
     return deduplicate_claims(prepare_claims(_dated(raw)), keys=SNAPSHOT_KEYS)
 
 
-def snapshot_scores(raw: DataFrame) -> DataFrame:
+def snapshot_scores(raw: DataFrame, together: tuple[str, ...] = ()) -> DataFrame:
     """The survivor's score and years per (snapshot_date, employee_id, skill).
 
     The same values as :func:`snapshot_claims` for those columns, through the
-    packed hash aggregation over five columns.
+    packed hash aggregation over five columns. Rows that agree in the columns
+    ``together`` end up in one partition, so a later window over these needs no
+    shuffle of its own.
     """
     cols = ["employee_id", "skill", "proficiency", "years_experience", "source_file"]
-    return survivor_scores(prepare_claims(_dated(raw.select(*cols))), keys=SNAPSHOT_KEYS)
+    claims = prepare_claims(_dated(raw.select(*cols)))
+    return survivor_scores(claims.repartition(*together) if together else claims, keys=SNAPSHOT_KEYS)
 
 
 def skill_trend(snapshots: DataFrame) -> DataFrame:

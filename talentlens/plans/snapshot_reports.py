@@ -95,7 +95,8 @@ def skill_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def employee_skill_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changes of an employee's score in a skill between consecutive snapshots."""
-    return snapshots.employee_skill_progress(snapshot_scores(spark, tables_dir))
+    scores = snapshots.snapshot_scores(raw_claims(spark, tables_dir), together=("employee_id", "skill"))
+    return snapshots.employee_skill_progress(scores)
 
 
 def department_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
