@@ -1,12 +1,10 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
+from helpers import duck_views
 from pyspark.sql import SparkSession
 
-TABLES = ["skill_records", "employee_skill_scores", "staffing_targets", "skill_requests"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -40,14 +38,6 @@ def mid_dir(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
-def duck_views(tables_dir):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck_small(small_dir):
     return duck_views(small_dir)

@@ -3,8 +3,19 @@
 import datetime
 import math
 
+import duckdb
 import pandas as pd
 
+TABLES = ["skill_records", "employee_skill_scores", "staffing_targets", "skill_requests"]
+
+
+def duck_views(tables_dir):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    return con
+
 
 def _normalize(pdf: pd.DataFrame) -> pd.DataFrame:
     out = pdf.copy()

@@ -2,7 +2,7 @@
 
 import pytest
 
-from helpers import assert_matches_sql
+from helpers import assert_matches_sql, duck_views
 from talentlens.plans import (
     assessment_reports as A,
     audit_reports as Q,
@@ -69,7 +69,6 @@ def test_sorted_reports_keep_their_order(spark, small_dir, duck_small):
 
 def test_odd_tables(spark, data_root):
     """Nulls, repeated rows and repeated keys change nothing in the main reports."""
-    from conftest import duck_views
     odd = f"{data_root}/odd"
     con = duck_views(odd)
     for job, sql in [(E.clean_claims, E.SKILLS_ETL_SQL), (S.skill_profile, S.SKILL_PROFILE_SQL),
