@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentlens.functions.claims import clean_text, rounded_mean
+from talentlens.functions.claims import clean_label, clean_text, rounded_mean
 from talentlens.schemas import ASSESSMENT_SCORE_COLUMNS
 
 # Display names of the assessed critical skills, in the order of their score columns.
@@ -94,6 +94,30 @@ def department_skill_averages(scores: DataFrame, columns: list[str] = TRAINING_S
     ).orderBy(F.desc("employee_count"), F.asc_nulls_first("department"))
 
 
+def requested_skill_assessments(scores: DataFrame, requests: DataFrame,
+                                skills: dict[str, str] = CRITICAL_SKILLS) -> DataFrame:
+    """How each request's department was assessed in every skill the request lists.
+
+    ``scores`` has one row per employee, ``skills`` maps its score columns to
+    skill names. Requests without a department, or for ``all``, cover everyone.
+    The scores are reduced to one row per department before they meet requests.
+    """
+    results = F.create_map(*[part for column, name in skills.items() for part in (
+        F.lit(name.upper()), F.struct(F.count(column).alias("assessed"), F.avg(column).alias("avg_score")))])
+    everyone = F.grouping("department") == 1
+    scopes = scores.rollup("department").agg(
+        F.count(F.lit(1)).alias("employees"), results.alias("results"), everyone.alias("everyone"),
+    ).where("everyone OR department <> 'all'").select(
+        F.when(F.col("everyone"), "all").otherwise(F.col("department")).alias("scope"), "employees", "results")
+    asked = requests.select(
+        F.col("request_id").cast("long").alias("request_id"), F.coalesce("department", F.lit("all")).alias("scope"),
+        F.explode(F.array_distinct(F.transform(F.array_compact("skill_categories"), clean_label))).alias("skill"))
+    result = F.try_element_at("results", F.col("skill"))
+    return asked.join(scopes, "scope", "left").select(
+        "request_id", "skill", F.coalesce("employees", F.lit(0)).alias("employees"),
+        F.coalesce(result["assessed"], F.lit(0)).alias("assessed"), result["avg_score"].alias("avg_score"))
+
+
 def _rounded_avg(c: str, places: int = 2):
     return rounded_mean(F.sum(c), F.count(c), places)
 

@@ -9,12 +9,12 @@ above a score are a sum of those counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from talentlens.functions.claims import PROFICIENCY_LEVELS, clean_label, clean_text, proficiency_score
-from talentlens.operators.common import shared
+from talentlens.operators.common import attach_scalars, shared
 
 DEFAULT_THRESHOLD = 3
 
@@ -22,6 +22,11 @@ DEFAULT_THRESHOLD = 3
 DEFAULT_CATEGORIES = ["Korva", "TesselDB", "Nimbus Cloud", "Vectra ML", "Quantum Ledger Ops"]
 
 
+def required_score(level: F.Column) -> F.Column:
+    """The lowest score that counts for a cleaned level: 1 for none, 2 for an unknown one."""
+    return F.when(level.isNull(), F.lit(1)).otherwise(proficiency_score(level, PROFICIENCY_LEVELS)).cast("int")
+
+
 def current_staffing_targets(targets: DataFrame) -> DataFrame:
     """The current revision per (skill, department): latest ``set_at``, then greatest id.
 
@@ -37,13 +42,12 @@ def current_staffing_targets(targets: DataFrame) -> DataFrame:
     latest = cleaned.groupBy("skill", "department").agg(F.max(F.struct(
         "set_at", "target_id", "required", "min_proficiency")).alias("_rev"))
     level = F.col("_rev.min_proficiency")
-    min_score = F.when(level.isNull(), F.lit(1)).otherwise(proficiency_score(level, PROFICIENCY_LEVELS))
     return latest.select(
         "skill", "department",
         F.col("_rev.target_id").alias("target_id"),
         F.col("_rev.required").alias("required"),
         level.alias("min_proficiency"),
-        min_score.cast("int").alias("min_score"),
+        required_score(level).alias("min_score"),
         F.col("_rev.set_at").alias("set_at"),
     )
 
@@ -94,6 +98,39 @@ def department_skill_gaps(claims: DataFrame, current_targets: DataFrame,
         priority_band(gap, high, medium, low).alias("priority"))
 
 
+def plans_in_force(plans: DataFrame, dates: DataFrame) -> DataFrame:
+    """``snapshot_date, department, skill, required, min_score``: the plan that counts on each date.
+
+    A plan applies from ``valid_from`` up to but not including ``valid_to``. Of
+    several the latest ``valid_from`` counts, then the greatest ``plan_id``. The
+    dates travel as one array, as there are only as many as uploads have days.
+    """
+    applies = lambda day: (day >= F.col("valid_from")) & (F.col("valid_to").isNull() | (day < F.col("valid_to")))
+    dated = attach_scalars(plans, dates.agg(F.collect_set("snapshot_date").alias("days"))).select(
+        F.explode(F.filter("days", applies)).alias("snapshot_date"),
+        clean_text("department").alias("department"), clean_label("skill").alias("skill"),
+        "valid_from", "plan_id", "required", required_score(clean_label("min_proficiency")).alias("min_score"))
+    latest = F.max(F.struct("valid_from", "plan_id", "required", "min_score")).alias("plan")
+    return dated.groupBy("snapshot_date", "department", "skill").agg(latest).select(
+        "snapshot_date", "department", "skill", "plan.required", "plan.min_score")
+
+
+def department_gap_trend(snapshots: DataFrame, in_force: DataFrame) -> DataFrame:
+    """Planned headcount against holders per snapshot date, department and skill.
+
+    ``snapshots`` holds one claim per date, employee and skill; ``in_force`` is
+    the result of :func:`plans_in_force`. ``gap_change`` compares with the date
+    before on which a plan applied.
+    """
+    keys = ["snapshot_date", "department", "skill"]
+    counts = snapshots.groupBy(*keys, "proficiency_score").agg(F.count(F.lit(1)).alias("holders"))
+    gap = (F.col("required") - F.col("current")).cast("long")
+    before = F.lag("gap").over(Window.partitionBy("department", "skill").orderBy("snapshot_date"))
+    return _holders_meeting(in_force, counts, keys).withColumn("gap", gap).select(
+        *keys, F.col("required").cast("long"), "current", "gap", priority_band(F.col("gap")).alias("priority"),
+        (F.col("gap") - before).alias("gap_change"))
+
+
 def _categories_frame(spark: SparkSession, categories: list[str]) -> DataFrame:
     schema = T.StructType([T.StructField("category", T.StringType(), True)])
     return spark.createDataFrame([(c,) for c in categories], schema)

@@ -57,6 +57,32 @@ def snapshot_scores(raw: DataFrame, together: tuple[str, ...] = ()) -> DataFrame
     return survivor_scores(claims.repartition(*together) if together else claims, keys=SNAPSHOT_KEYS)
 
 
+def snapshot_dates(raw: DataFrame) -> DataFrame:
+    """The dates named by uploads, one row each."""
+    dates = raw.select(snapshot_date("source_file").alias("snapshot_date")).distinct()
+    return dates.where(F.col("snapshot_date").isNotNull())
+
+
+def claims_history(snapshots: DataFrame, dates: DataFrame) -> DataFrame:
+    """Periods in which an employee claimed a skill at one score, from the claims of each snapshot.
+
+    A period is a run of consecutive ``dates``. It ends on the first date after
+    the run, or is open (NULL) if the run reaches the last one. ``snapshots``
+    partitioned by employee and skill are not shuffled again.
+    """
+    calendar = Window.orderBy("snapshot_date")
+    numbered = dates.select("snapshot_date", F.row_number().over(calendar).alias("position"),
+                            F.lead("snapshot_date").over(calendar).alias("following"))
+    # In a run, dates and rows advance together, so their difference names the run.
+    run = Window.partitionBy("employee_id", "skill", "proficiency_score").orderBy("position")
+    placed = snapshots.join(F.broadcast(numbered), "snapshot_date").withColumn(
+        "run", F.col("position") - F.row_number().over(run))
+    return placed.groupBy("employee_id", "skill", "proficiency_score", "run").agg(
+        F.min("snapshot_date").alias("valid_from"),
+        F.max(F.struct("snapshot_date", "following")).alias("last"),
+    ).select("employee_id", "skill", "proficiency_score", "valid_from", F.col("last.following").alias("valid_to"))
+
+
 def skill_trend(snapshots: DataFrame) -> DataFrame:
     """Holders and mean score per skill and snapshot, with the change since the last one."""
     per_date = snapshots.groupBy("snapshot_date", "skill").agg(

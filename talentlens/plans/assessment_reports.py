@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from talentlens.operators import assessments, matrix
 from talentlens.plans.etl import CLEAN_CLAIMS_SQL, department_claims
 from talentlens.session import scratch_path
-from talentlens.sources.tables import read_assessments, register_path
+from talentlens.sources.tables import read_assessments, read_skill_requests, register_path
 
 EMPLOYEE_SKILLS_TABLE = "employee_skills"
 
@@ -74,6 +74,22 @@ GROUP BY cluster_id ORDER BY cluster_id
 """
 
 
+REQUESTED_SKILL_ASSESSMENTS_SQL = f"""
+WITH asked AS (
+  SELECT DISTINCT request_id, department, trim(replace(upper(category), 'ẞ', 'SS'), ' ') AS skill
+  FROM (SELECT request_id, department, unnest(skill_categories) AS category FROM skill_requests)
+  WHERE category IS NOT NULL),
+scored AS (
+  SELECT a.request_id, a.skill, s.employee_id,
+         CASE a.skill WHEN 'KORVA' THEN korva_score WHEN 'TESSELDB' THEN tesseldb_score
+                      WHEN 'NIMBUS CLOUD' THEN nimbus_cloud_score WHEN 'VECTRA ML' THEN vectra_ml_score END AS score
+  FROM asked a LEFT JOIN ({CURRENT_ASSESSMENTS_SQL}) s
+    ON a.department IS NULL OR a.department = 'all' OR a.department = s.department)
+SELECT request_id, skill, count(employee_id) AS employees, count(score) AS assessed, avg(score) AS avg_score
+FROM scored GROUP BY request_id, skill
+"""
+
+
 def _matrix_sql(fill: str) -> str:
     def col(skill):
         return f"coalesce(max(CASE WHEN skill = '{skill}' THEN proficiency_score END), {fill})"
@@ -141,6 +157,12 @@ def department_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assessments.department_heatmap(current_assessment_table(spark, tables_dir))
 
 
+def requested_skill_assessments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every stored request, how its department was assessed in the skills it lists."""
+    return assessments.requested_skill_assessments(current_assessment_table(spark, tables_dir),
+                                                   read_skill_requests(spark, tables_dir))
+
+
 def employee_cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile of employee groups, grouped by how many skills score at least three.
 

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from talentlens.operators.cleaning import clean_scores, clean_skills, prepare_claims
-from talentlens.schemas import SKILL_RECORDS_SCHEMA
+from talentlens.schemas import CLAIMS_COLUMNS, SKILL_RECORDS_SCHEMA
 from talentlens.session import scratch_path
+from talentlens.sources.csv_files import read_mixed_csv
 from talentlens.sources.tables import register_path, table_path
 
 CLAIMS_TABLE = "skills_data"
@@ -144,6 +145,25 @@ def run_skills_etl(spark: SparkSession, input_path: str, output_path: str,
     return EtlResult(output_path, rows, table)
 
 
+def run_mixed_header_etl(spark: SparkSession, uploads: dict[str, str], output_path: str) -> DataFrame:
+    """Clean CSV uploads (name to path) by their column names and write the table with all further columns.
+
+    The further columns come unchanged from the surviving row. One whose name
+    the cleaned table uses itself gets underscores after it.
+    """
+    raw, further = read_mixed_csv(spark, uploads)
+    cleaned = clean_skills(raw, keep_extra=True)
+    own = [c for c in CLAIMS_COLUMNS if c in cleaned.columns]
+    used, extra = set(CLAIMS_COLUMNS), []
+    for i, name in enumerate(further):
+        while name.lower() in used:
+            name += "_"
+        used.add(name.lower())
+        extra.append(F.col("extra")[i].alias(name))
+    cleaned.select(*own, *extra).write.mode("overwrite").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
 def skills_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the ETL over a tables folder's uploads into fresh scratch storage.
 

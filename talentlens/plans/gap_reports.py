@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talentlens.operators import gaps
-from talentlens.plans.etl import CLEAN_CLAIMS_SQL, department_claims, scored_claims
-from talentlens.sources.tables import read_skill_requests, read_staffing_targets
+from talentlens.operators import gaps, snapshots
+from talentlens.operators.cleaning import deduplicate_claims
+from talentlens.plans.etl import CLEAN_CLAIMS_SQL, department_claims, raw_claims, scored_claims
+from talentlens.plans.snapshot_reports import SNAPSHOT_CLAIMS_SQL
+from talentlens.session import checkpointed
+from talentlens.sources.tables import read_skill_requests, read_staffing_plans, read_staffing_targets
 
 CURRENT_STAFFING_TARGETS_SQL = """
 SELECT skill, department, target_id, required, min_proficiency,
@@ -53,6 +56,32 @@ FROM (
   GROUP BY t.department, t.skill, t.required)
 """
 
+DEPARTMENT_GAP_TREND_SQL = f"""
+WITH claims AS ({SNAPSHOT_CLAIMS_SQL}),
+plans AS (
+  SELECT plan_id, trim(department, ' ') AS department, trim(replace(upper(skill), 'ẞ', 'SS'), ' ') AS skill,
+         required, valid_from, valid_to,
+         CASE trim(replace(upper(coalesce(min_proficiency, 'BEGINNER')), 'ẞ', 'SS'), ' ')
+              WHEN 'BEGINNER' THEN 1 WHEN 'ADVANCED' THEN 3 WHEN 'EXPERT' THEN 4 ELSE 2 END AS min_score
+  FROM staffing_plans),
+in_force AS (
+  SELECT * FROM (
+    SELECT d.snapshot_date, p.*, row_number() OVER (PARTITION BY d.snapshot_date, department, skill
+                                                    ORDER BY valid_from DESC, plan_id DESC) AS latest
+    FROM (SELECT DISTINCT snapshot_date FROM claims) d
+    JOIN plans p ON valid_from <= snapshot_date AND (valid_to IS NULL OR snapshot_date < valid_to))
+  WHERE latest = 1),
+gaps AS (
+  SELECT p.snapshot_date, p.department, p.skill, p.required, count(c.employee_id) AS current,
+         p.required - count(c.employee_id) AS gap
+  FROM in_force p LEFT JOIN claims c ON c.snapshot_date = p.snapshot_date AND c.skill = p.skill
+       AND c.department = p.department AND c.proficiency_score >= p.min_score
+  GROUP BY p.snapshot_date, p.department, p.skill, p.required)
+SELECT *, CASE WHEN gap >= 5 THEN 'High' WHEN gap >= 3 THEN 'Medium' WHEN gap >= 1 THEN 'Low' END AS priority,
+       gap - lag(gap) OVER (PARTITION BY department, skill ORDER BY snapshot_date) AS gap_change
+FROM gaps
+"""
+
 _CATEGORY_VALUES = ", ".join(f"('{c}')" for c in gaps.DEFAULT_CATEGORIES)
 
 CRITICAL_SKILL_SHORTFALL_SQL = f"""
@@ -102,6 +131,17 @@ def department_skill_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       current_staffing_targets(spark, tables_dir))
 
 
+def department_gap_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each department's gaps against its staffing plans on every snapshot date, with changes."""
+    raw = raw_claims(spark, tables_dir)
+    plans = checkpointed(gaps.plans_in_force(read_staffing_plans(spark, tables_dir), snapshots.snapshot_dates(raw)))
+    # Only claims of planned skills are deduplicated.
+    claims = snapshots.dated_claims(raw.select(
+        "employee_id", "department", "skill", "proficiency", "years_experience", "source_file")).drop("source_file")
+    planned = claims.join(plans.select("skill").distinct(), "skill", "left_semi")
+    return gaps.department_gap_trend(deduplicate_claims(planned, keys=snapshots.SNAPSHOT_KEYS), plans)
+
+
 def critical_skill_shortfall(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default critical skills that fewer than three employees hold."""
     return gaps.critical_skill_shortfall(scored_claims(spark, tables_dir))

@@ -80,6 +80,27 @@ WHERE latest = 1
 """
 
 
+SKILL_CLAIMS_HISTORY_SQL = f"""
+WITH dates AS (
+  SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS position,
+         lead(snapshot_date) OVER (ORDER BY snapshot_date) AS following
+  FROM (SELECT DISTINCT snapshot_date FROM ({SNAPSHOT_CLAIMS_SQL}) c)),
+steps AS (
+  SELECT c.*, position, following,
+         coalesce(lag(position) OVER w = position - 1 AND lag(proficiency_score) OVER w = proficiency_score,
+                  false) AS goes_on
+  FROM ({SNAPSHOT_CLAIMS_SQL}) c JOIN dates USING (snapshot_date)
+  WINDOW w AS (PARTITION BY employee_id, skill ORDER BY position)),
+runs AS (
+  SELECT *, count(*) FILTER (NOT goes_on) OVER (PARTITION BY employee_id, skill ORDER BY position) AS run
+  FROM steps)
+SELECT employee_id, skill, any_value(proficiency_score) AS proficiency_score,
+       min(snapshot_date) AS valid_from, max(following) FILTER (is_last) AS valid_to
+FROM (SELECT *, max(position) OVER (PARTITION BY employee_id, skill, run) = position AS is_last FROM runs)
+GROUP BY employee_id, skill, run
+"""
+
+
 def snapshot_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.snapshot_claims(raw_claims(spark, tables_dir))
 
@@ -99,6 +120,18 @@ def employee_skill_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.employee_skill_progress(scores)
 
 
+def run_claims_history(raw: DataFrame, output_path: str) -> DataFrame:
+    """Write who held which skill at which level from when to when; the table as written."""
+    scores = snapshots.snapshot_scores(raw, together=("employee_id", "skill"))
+    snapshots.claims_history(scores, snapshots.snapshot_dates(raw)).write.mode("overwrite").parquet(output_path)
+    return raw.sparkSession.read.parquet(output_path)
+
+
+def skill_claims_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The claims history of a tables folder, written to scratch storage."""
+    return run_claims_history(raw_claims(spark, tables_dir), scratch_path(spark, "skill_claims_history"))
+
+
 def department_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headcount, distinct skills and mean proficiency per department and snapshot, with changes."""
     return snapshots.department_trend(snapshot_claims(spark, tables_dir))

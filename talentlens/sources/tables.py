@@ -2,8 +2,8 @@
 
 A *tables folder* holds one Parquet dataset per table, named
 ``<table>.parquet``: ``skill_records`` (raw claims as uploaded),
-``employee_skill_scores`` (assessments), ``staffing_targets`` and
-``skill_requests``. Readers return lazy DataFrames; selections and filters
+``employee_skill_scores`` (assessments), ``staffing_targets``,
+``staffing_plans`` and ``skill_requests``. Readers return lazy DataFrames; selections and filters
 applied afterwards reach the Parquet scan as pruned columns and pushed filters.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 SKILL_RECORDS = "skill_records"
 ASSESSMENTS = "employee_skill_scores"
 STAFFING_TARGETS = "staffing_targets"
+STAFFING_PLANS = "staffing_plans"
 SKILL_REQUESTS = "skill_requests"
 
 
@@ -38,6 +39,10 @@ def read_staffing_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, STAFFING_TARGETS)
 
 
+def read_staffing_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, STAFFING_PLANS)
+
+
 def read_skill_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, SKILL_REQUESTS)
 

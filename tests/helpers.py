@@ -6,7 +6,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["skill_records", "employee_skill_scores", "staffing_targets", "skill_requests"]
+TABLES = ["skill_records", "employee_skill_scores", "staffing_targets", "staffing_plans", "skill_requests"]
 
 
 def duck_views(tables_dir):

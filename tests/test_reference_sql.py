@@ -9,6 +9,7 @@ from talentlens.plans import (
     etl as E,
     exports as X,
     gap_reports as G,
+    learning_reports as L,
     skill_reports as S,
     snapshot_reports as N,
 )
@@ -37,6 +38,8 @@ CASES = [
     (N.employee_skill_progress, N.EMPLOYEE_SKILL_PROGRESS_SQL),
     (N.current_skills_upsert, N.CURRENT_SKILLS_UPSERT_SQL),
     (N.department_trend, N.DEPARTMENT_TREND_SQL),
+    (N.skill_claims_history, N.SKILL_CLAIMS_HISTORY_SQL),
+    (L.learning_path_recommendations, L.LEARNING_PATH_RECOMMENDATIONS_SQL),
     (A.current_assessments, A.CURRENT_ASSESSMENTS_SQL),
     (A.training_recommendations, A.TRAINING_RECOMMENDATIONS_SQL),
     (A.employee_weak_skills, A.EMPLOYEE_WEAK_SKILLS_SQL),
@@ -44,12 +47,14 @@ CASES = [
     (A.department_skill_averages, A.DEPARTMENT_SKILL_AVERAGES_SQL),
     (A.department_heatmap, A.DEPARTMENT_HEATMAP_SQL),
     (A.employee_cluster_profile, A.EMPLOYEE_CLUSTER_PROFILE_SQL),
+    (A.requested_skill_assessments, A.REQUESTED_SKILL_ASSESSMENTS_SQL),
     (A.employee_skill_matrix, A.EMPLOYEE_SKILL_MATRIX_SQL),
     (A.training_recommendations_from_claims, A.TRAINING_RECOMMENDATIONS_FROM_CLAIMS_SQL),
     (G.current_staffing_targets, G.CURRENT_STAFFING_TARGETS_SQL),
     (G.skill_gaps, G.SKILL_GAPS_SQL),
     (G.gap_priority, G.GAP_PRIORITY_SQL),
     (G.department_skill_gaps, G.DEPARTMENT_SKILL_GAPS_SQL),
+    (G.department_gap_trend, G.DEPARTMENT_GAP_TREND_SQL),
     (G.critical_skill_shortfall, G.CRITICAL_SKILL_SHORTFALL_SQL),
     (G.request_shortfall_batch, G.REQUEST_SHORTFALL_BATCH_SQL),
     (X.gap_report_export, X.GAP_REPORT_EXPORT_SQL),
@@ -74,7 +79,11 @@ def test_odd_tables(spark, data_root):
     for job, sql in [(E.clean_claims, E.SKILLS_ETL_SQL), (S.skill_profile, S.SKILL_PROFILE_SQL),
                      (Q.record_quality_report, Q.RECORD_QUALITY_REPORT_SQL),
                      (A.current_assessments, A.CURRENT_ASSESSMENTS_SQL),
-                     (G.request_shortfall_batch, G.REQUEST_SHORTFALL_BATCH_SQL)]:
+                     (G.request_shortfall_batch, G.REQUEST_SHORTFALL_BATCH_SQL),
+                     (G.department_gap_trend, G.DEPARTMENT_GAP_TREND_SQL),
+                     (N.skill_claims_history, N.SKILL_CLAIMS_HISTORY_SQL),
+                     (A.requested_skill_assessments, A.REQUESTED_SKILL_ASSESSMENTS_SQL),
+                     (L.learning_path_recommendations, L.LEARNING_PATH_RECOMMENDATIONS_SQL)]:
         assert_matches_sql(job(spark, odd), con, sql)
 
 
