@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talentlens.operators import gaps, snapshots
+from talentlens.operators import gaps, snapshots, teams
 from talentlens.operators.cleaning import deduplicate_claims
 from talentlens.plans.etl import CLEAN_CLAIMS_SQL, department_claims, raw_claims, scored_claims
 from talentlens.plans.snapshot_reports import SNAPSHOT_CLAIMS_SQL
@@ -151,3 +151,8 @@ def request_shortfall_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored shortfall request answered in one job."""
     return gaps.request_shortfall_batch(department_claims(spark, tables_dir),
                                         read_skill_requests(spark, tables_dir))
+
+
+def team_formation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A small team for every stored request whose members together hold the requested skills."""
+    return teams.form_teams(department_claims(spark, tables_dir), read_skill_requests(spark, tables_dir))
