@@ -21,7 +21,7 @@ from talentlens.session import checkpointed
 EVERYONE = "all"
 
 # Rows of one block of employees and of one block of requests.
-EMPLOYEES, REQUESTS = 50_000, 2_000
+EMPLOYEES, REQUESTS = 10_000, 2_000
 
 # Employees compared at once within a task.
 _CHUNK = 1024
@@ -55,21 +55,21 @@ def best_members(requests: pd.DataFrame, employees: pd.DataFrame) -> pd.DataFram
     Ties go to the higher sum of scores in these skills, then to the smaller id.
     Requests without a match are left out.
     """
-    number = {skill: i for i, skill in enumerate(sorted({s for skills in requests["open"] for s in skills}))}
-    asked = np.zeros((len(number), len(requests)))
+    names = pd.Index(np.concatenate([[], *requests["open"]]).astype(object)).unique()
+    asked = np.zeros((len(names), len(requests)))
     for column, skills in enumerate(requests["open"]):
-        asked[[number[s] for s in skills], column] = 1
+        asked[names.get_indexer(skills), column] = 1
     employees = employees.sort_values("employee_id", ignore_index=True)
     # One covered skill outweighs any sum of scores.
-    weight = 1 + len(number) * max((max(scores) for scores in employees["scores"]), default=0)
+    weight = 1 + len(names) * max((max(scores) for scores in employees["scores"]), default=0)
     best, member = np.zeros(len(requests)), np.zeros(len(requests), int)
     for start in range(0, len(employees), _CHUNK):
         part = employees.iloc[start:start + _CHUNK]
-        value = np.zeros((len(part), len(number)))
-        for row, (skills, scores) in enumerate(zip(part["skills"], part["scores"])):
-            for skill, score in zip(skills, scores):
-                if skill in number:
-                    value[row, number[skill]] = weight + score
+        value = np.zeros((len(part), len(names)))
+        column = names.get_indexer(np.concatenate([*part["skills"]]))
+        row, score = np.repeat(np.arange(len(part)), part["skills"].map(len)), np.concatenate([*part["scores"]])
+        known = column >= 0
+        value[row[known], column[known]] = weight + score[known]
         total = value @ asked
         first = total.argmax(axis=0)
         top = total[first, np.arange(len(requests))]

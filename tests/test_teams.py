@@ -27,7 +27,7 @@ def greedy(claims, asked):
     return rows
 
 
-@pytest.mark.parametrize("folder, blocks", [("odd", (50_000, 2_000)), ("sf0.001", (100, 2))])
+@pytest.mark.parametrize("folder, blocks", [("odd", (10_000, 2_000)), ("sf0.001", (100, 2))])
 def test_matches_a_greedy_search(spark, data_root, folder, blocks):
     claims = department_claims(spark, f"{data_root}/{folder}")
     requests = read_skill_requests(spark, f"{data_root}/{folder}")
