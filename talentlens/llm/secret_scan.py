@@ -4,12 +4,15 @@ Three patterns find assignments of passwords and tokens, cloud access keys and
 long hexadecimal strings. Other long strings go through a battery of tests for
 the encoding that their characters suggest:
 
-- Chi-squared: are the symbols as evenly used as a random string's? The p-value
-  is the chance that a string with the uneven symbols of ordinary text looks this
-  even. It shrinks with length, as longer strings show more.
+- Chi-squared: are the symbols as evenly used as a random string's?
 - Runs and serial correlation: does the order look random? Sequences such as an
   alphabet use their symbols evenly but fail here.
 
+For those that pass, the p-value is the chance that ordinary text looks as random.
+It comes from how much likelier the string is as random symbols of its encoding
+than as text, which rarely keeps to a few letters, mixes digits or capitals into
+words or uses rare letters often. It shrinks with length, as longer strings show more.
+
 How many strings are tested grows with the corpus, and chance finds with it. A
 false-discovery limit, set for each range of lengths from the p-values of all
 documents, keeps the expected share of chance finds below ``MAX_FALSE_SHARE``.
@@ -45,8 +48,15 @@ _DIGITS, _UPPER, _LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghi
 ENCODINGS = [_DIGITS + "abcdef", _DIGITS + "ABCDEF", _UPPER + "234567", _DIGITS + _LOWER, _DIGITS + _UPPER,
              _DIGITS + _UPPER + _LOWER, _UPPER + _LOWER + _DIGITS + "+/", _UPPER + _LOWER + _DIGITS + "-_"]
 
-# The chance that two symbols of ordinary text are equal is at least this; English has 0.066.
-TEXT_REPEAT_RATE = 0.055
+# How often each letter stands among a hundred of text, about the mean of English, German, French and Spanish.
+_LETTERS = dict(zip(_LOWER, (8, 2, 3, 4, 14, 2, 2, 3, 7, 1, 1, 4, 3, 7, 6, 2, 1, 7, 7, 7, 4, 1, 1, 1, 1, 1)))
+
+# How often a small letter, a capital, a digit or a sign follows each of them in words, names, paths and numbers.
+_FOLLOWS = {"a": {"a": 0.80, "A": 0.08, "0": 0.02, "-": 0.10}, "A": {"a": 0.30, "A": 0.60, "0": 0.03, "-": 0.07},
+            "0": {"a": 0.05, "A": 0.05, "0": 0.75, "-": 0.15}, "-": {"a": 0.55, "A": 0.20, "0": 0.20, "-": 0.05}}
+
+# A random string fails the chi-squared test this often.
+UNEVEN_FAILURES = 0.0001
 
 # A random string fails one of the two order tests this often.
 ORDER_FAILURES = 0.01
@@ -59,10 +69,22 @@ def _upper_tail(z: float) -> float:
     return math.erfc(z / math.sqrt(2)) / 2
 
 
+def _kind(symbol: str) -> str:
+    return "a" if symbol in _LOWER else "A" if symbol in _UPPER else "0" if symbol in _DIGITS else "-"
+
+
+def text_log_chance(string: str) -> float:
+    """The logarithm of the chance that ordinary text of this length reads ``string``."""
+    kinds = [_kind(c) for c in string]
+    share = {"0": 0.1, "-": 0.5}
+    return (sum(math.log(share.get(kind) or _LETTERS[c.lower()] / 100) for kind, c in zip(kinds, string))
+            + sum(math.log(_FOLLOWS[one][following]) for one, following in zip(kinds, kinds[1:])))
+
+
 def random_p_value(string: str) -> float | None:
-    """The chance that ordinary text looks as random as ``string``.
+    """The chance that ordinary text looks as random as ``string``, at most.
 
-    None if the string fits no encoding, holds digits only, or has an order.
+    None if the string fits no encoding, holds digits only, is uneven or has an order.
     """
     symbols = next((e for e in ENCODINGS if set(string) <= set(e)), None)
     if symbols is None or string.isdigit():
@@ -83,11 +105,11 @@ def random_p_value(string: str) -> float | None:
         return None
 
     chi_squared = k / n * float((np.bincount(values, minlength=k) ** 2).sum()) - n
-    # For text the statistic follows a noncentral chi-squared law, here by its normal approximation.
-    offset = (n - 1) * (k * TEXT_REPEAT_RATE - 1)
-    if offset <= 0:
+    spread = 2 / (9 * (k - 1))  # of the statistic's cube root, which is close to normal
+    if _upper_tail(((chi_squared / (k - 1)) ** (1 / 3) - 1 + spread) / math.sqrt(spread)) < UNEVEN_FAILURES:
         return None
-    return _upper_tail((k - 1 + offset - chi_squared) / math.sqrt(2 * (k - 1 + 2 * offset)))
+    # By Markov's inequality, text is x times likelier as random symbols in at most one of x cases. Any encoding may fit.
+    return math.exp(min(0.0, text_log_chance(string) + n * math.log(k) + math.log(len(ENCODINGS))))
 
 
 def length_band(length: int) -> int:
