@@ -52,7 +52,27 @@ def _is_account(found: Column) -> Column:
         value = F.conv(char, 36, 10).cast("int")  # A is 10, Z is 35
         return (rest * F.when(value < 10, 10).otherwise(100) + value) % 97
 
-    return (F.char_length(plain) >= 15) & (F.aggregate(F.split(turned, ""), F.lit(0), add) == 1)
+    return F.aggregate(F.split(turned, ""), F.lit(0), add) == 1
+
+
+# The countries whose account numbers have this many characters.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Account numbers of exactly their country's length, in groups of four or without spaces."""
+    def of_length(length: int, countries: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        end = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+        return rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{end}"
+
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(of_length(*row) for row in ACCOUNT_LENGTHS.items())})\b"
 
 
 @dataclass(frozen=True)
@@ -75,8 +95,7 @@ KINDS = [
     Kind("card", "[0-9]{2}|[0-9][ -][0-9]", r"[0-9](?:[\x20-]?[0-9]){11,}+", _is_card, 0.8,
          "card|visa|credit|payment|paid"),
     Kind("phone", r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone, 0.6, "phone|tel|call|mobile|fax"),
-    Kind("iban", "[A-Z]{2}[0-9]{2}", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3})?+\b",
-         _is_account, 0.9, "iban|account|bank|transfer"),
+    Kind("iban", "[A-Z]{2}[0-9]{2}", _account_pattern(), _is_account, 0.9, "iban|account|bank|transfer"),
 ]
 BASE_KINDS = ["email", "ip", "card", "phone"]
 
