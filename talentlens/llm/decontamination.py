@@ -9,6 +9,7 @@ with an item stays clean.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -26,6 +27,7 @@ ERROR_RATE = 0.08
 BLOCK_CHARS = 4_000_000
 
 _SPACES = "\t\n\x0b\f\r\xa0"
+_RUN_OF_SPACES = re.compile("  +")
 
 
 def folded(text: str) -> str:
@@ -38,6 +40,15 @@ def folded(text: str) -> str:
     return lower
 
 
+def single_spaced(text: str) -> str:
+    return _RUN_OF_SPACES.sub(" ", text)
+
+
+def places_in(text: str) -> list[int]:
+    """Where in ``text`` each character of ``single_spaced(text)`` stands."""
+    return [at for at, c in enumerate(text) if c != " " or not at or text[at - 1] != " "]
+
+
 def closest_end(pattern: str, text: str, anchored: bool = False) -> tuple[int, int]:
     """Fewest edits between ``pattern`` and a part of ``text``, and where it ends.
 
@@ -70,7 +81,7 @@ class BenchmarkMatcher:
 
         by_text: dict[str, list] = defaultdict(list)
         for item_id, text in items:
-            by_text[folded(text).strip()].append(item_id)
+            by_text[single_spaced(folded(text)).strip()].append(item_id)
         self.items = [(text, int(len(text) * error_rate), ids) for text, ids in by_text.items()]
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for number, (text, edits, _) in enumerate(self.items):
@@ -84,7 +95,8 @@ class BenchmarkMatcher:
 
     def find(self, text: str) -> Iterator[tuple[object, int, int, int]]:
         """(item id, start, end, edits) of every item in ``text``."""
-        text = folded(text)
+        spaced = folded(text)
+        text, places = single_spaced(spaced), None
         starts: dict[int, list[int]] = defaultdict(list)  # where an item with this hit would start
         for last, uses in self.pieces.iter(text):
             for number, end in uses:
@@ -102,8 +114,10 @@ class BenchmarkMatcher:
                 found, end = closest_end(pattern, window)
                 if found <= edits:
                     _, length = closest_end(pattern[::-1], window[:end][::-1], anchored=True)
+                    places = places or places_in(spaced)
+                    first, last = places[begin + end - length], places[begin + end - 1]
                     for item_id in ids:
-                        yield item_id, begin + end - length, begin + end, found
+                        yield item_id, first, last + 1, found
 
 
 def benchmark_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> Iterator[list[tuple[object, str]]]:
@@ -123,8 +137,8 @@ def benchmark_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> It
 def contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
     """``doc_id, item_id, start, end, edits``: where documents hold benchmark items.
 
-    Case and the kind of white space don't count as edits. Positions are code
-    points, the end exclusive. Items without text match nothing, and items with
+    Case and the kind and length of white space don't count as edits. Positions
+    are code points, the end exclusive. Items without text match nothing, and items with
     equal texts are all reported. An empty result means that all are clean. The
     documents are read once for every block of items.
     """
