@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from talentlens.llm.corpus import with_new_keys
 from talentlens.llm.decontamination import drop_contaminated
 from talentlens.llm.exact_dedup import drop_exact_duplicates
 from talentlens.llm.packing import pack_pieces, token_pieces
@@ -14,7 +15,8 @@ from talentlens.session import scratch_path
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return keep_good_documents(docs, tables_dir)
+    """The good documents, each row with a key by which later stages drop it."""
+    return with_new_keys(keep_good_documents(docs, tables_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,10 +1,15 @@
-"""Reading documents and dropping them by id."""
+"""Reading documents and dropping rows of them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talentlens.session import checkpointed
+
+# Names one row, also where documents have no id or share one.
+ROW_KEY = "row_key"
+
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
@@ -15,10 +20,20 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
-def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``; rows that have no id stay.
+def with_new_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` for each row. Write it before use: computed again, keys may differ."""
+    return docs.withColumn(ROW_KEY, F.monotonically_increasing_id())
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with lasting row keys: those it was written with, or else new ones in a written copy."""
+    return docs if ROW_KEY in docs.columns else checkpointed(with_new_keys(docs))
+
+
+def without_rows(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``keyed`` without the rows whose keys are in ``dropped``.
 
-    The ids are the hashed side of the join, so the texts are moved once and
+    The keys are the hashed side of the join, so the texts are moved once and
     never sorted.
     """
-    return docs.join(dropped.select("doc_id").hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    return keyed.join(dropped.select(ROW_KEY).hint("shuffle_hash"), ROW_KEY, "left_anti").select(*keyed.columns)

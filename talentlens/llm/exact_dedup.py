@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlens.llm.corpus import id_and_text, read_documents, without_documents
+from talentlens.llm.corpus import ROW_KEY, id_and_text, read_documents, with_row_keys, without_rows
 from talentlens.session import checkpointed
 
 # A chunk ends at a sentence or line end, or after 20,000 characters without one.
@@ -63,8 +63,15 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of equal texts, columns unchanged."""
-    return without_documents(docs, exact_duplicates(docs).where(~F.col("kept")))
+    """``docs`` with one row of each group of equal texts, columns unchanged.
+
+    It is the one with the largest ``doc_id``. Rows without an id, or with the
+    same one, are told apart by their keys.
+    """
+    keyed = with_row_keys(docs)
+    rows = keyed.select(F.struct("doc_id", ROW_KEY).alias("doc_id"), "text")
+    copies = exact_duplicates(rows).where(~F.col("kept"))
+    return without_rows(keyed, copies.select(f"doc_id.{ROW_KEY}")).select(*docs.columns)
 
 
 def find_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlens.llm.components import connected_components
-from talentlens.llm.corpus import id_and_text, read_documents, without_documents
+from talentlens.llm.corpus import ROW_KEY, id_and_text, read_documents, with_row_keys, without_rows
 from talentlens.session import checkpointed
 
 SHINGLE_WORDS = 3
@@ -179,8 +179,15 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int =
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` with the first document of every component, columns unchanged."""
-    return without_documents(docs, near_duplicates(docs, words, distance).where("doc_id > component_id"))
+    """``docs`` with the first row of every component, columns unchanged.
+
+    It is the one with the smallest ``doc_id``. Rows without an id come last, and
+    those with the same one are told apart by their keys.
+    """
+    keyed = with_row_keys(docs)
+    rows = keyed.select(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", ROW_KEY).alias("doc_id"), "text")
+    copies = near_duplicates(rows, words, distance).where("doc_id > component_id")
+    return without_rows(keyed, copies.select(f"doc_id.{ROW_KEY}")).select(*docs.columns)
 
 
 def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def test_exact_copies_keep_the_largest_id(make_docs):
                     (6, 6, 2, True), (None, 6, 2, False)}
     kept = exact_dedup.drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.where("doc_id IS NOT NULL").collect()) == [2, 3, 5, 6, 6]
+    assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 5, 6]
 
 
 def test_chunks_that_share_a_hash_are_told_apart(spark):
@@ -119,3 +119,13 @@ def test_near_copies_keep_the_first_document(make_docs):
     assert {r.doc_id: r.component_id for r in simhash.near_duplicates(docs).collect()} == {3: 2, 2: 2, 7: 7, 8: 8, 9: 8}
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 7, 8]
+
+
+@pytest.mark.parametrize("drop", [exact_dedup.drop_exact_duplicates, simhash.drop_near_duplicates])
+def test_one_row_stays_for_each_text(make_docs, drop):
+    """Whether ids are missing, repeated or shared by different texts."""
+    a, b, c, d = "the first of four texts", "some other words stand here", "nobody gave this an id", "last and not least"
+    docs = make_docs((1, a), (1, a), (None, a), (2, b), (2, c), (None, c), (None, d), (None, d))
+    kept = drop(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(a, 1), (b, 2), (c, 2), (d, None)])
