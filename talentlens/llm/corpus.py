@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlens.session import checkpointed
 
-# Names one row, also where documents have no id or share one.
-ROW_KEY = "row_key"
-
-
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
@@ -20,20 +17,38 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
-def with_new_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row_key`` for each row. Write it before use: computed again, keys may differ."""
-    return docs.withColumn(ROW_KEY, F.monotonically_increasing_id())
+def file_position(docs: DataFrame) -> Column | None:
+    """A lasting key of each row of ``docs`` as read from Parquet files: its file and its place there.
+
+    None for other tables. Not for rows that were joined or repeated after reading.
+    """
+    try:
+        file = docs.metadataColumn("_metadata")
+        key = F.struct(F.xxhash64(file["file_path"]).alias("file"), file["row_index"].alias("row"))
+        docs.select(key)
+    except AnalysisException:
+        return None
+    return key
+
 
+def with_row_keys(docs: DataFrame, key: Column | None = None) -> tuple[DataFrame, str]:
+    """``docs`` with a column that tells all rows apart, and its name, which no other column has.
 
-def with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with lasting row keys: those it was written with, or else new ones in a written copy."""
-    return docs if ROW_KEY in docs.columns else checkpointed(with_new_keys(docs))
+    The column holds ``key``, which must stay the same whenever ``docs`` is read
+    again. Without one the rows are numbered in a written copy.
+    """
+    name = "row_key"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    if key is not None:
+        return docs.withColumn(name, key), name
+    return checkpointed(docs.withColumn(name, F.monotonically_increasing_id())), name
 
 
-def without_rows(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``keyed`` without the rows whose keys are in ``dropped``.
+def without_rows(keyed: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
+    """``keyed`` without the rows whose ``key`` is in ``dropped``, and without that column.
 
     The keys are the hashed side of the join, so the texts are moved once and
     never sorted.
     """
-    return keyed.join(dropped.select(ROW_KEY).hint("shuffle_hash"), ROW_KEY, "left_anti").select(*keyed.columns)
+    return keyed.join(dropped.select(key).hint("shuffle_hash"), key, "left_anti").drop(key)

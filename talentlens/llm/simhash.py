@@ -19,11 +19,11 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlens.llm.components import connected_components
-from talentlens.llm.corpus import ROW_KEY, id_and_text, read_documents, with_row_keys, without_rows
+from talentlens.llm.corpus import id_and_text, read_documents, with_row_keys, without_rows
 from talentlens.session import checkpointed
 
 SHINGLE_WORDS = 3
@@ -178,16 +178,17 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int =
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE,
+                         row_key: Column | None = None) -> DataFrame:
     """``docs`` with the first row of every component, columns unchanged.
 
     It is the one with the smallest ``doc_id``. Rows without an id come last, and
-    those with the same one are told apart by their keys.
+    those with the same one are told apart by ``row_key`` (see :func:`with_row_keys`).
     """
-    keyed = with_row_keys(docs)
-    rows = keyed.select(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", ROW_KEY).alias("doc_id"), "text")
+    keyed, key = with_row_keys(docs, row_key)
+    rows = keyed.select(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", key).alias("doc_id"), "text")
     copies = near_duplicates(rows, words, distance).where("doc_id > component_id")
-    return without_rows(keyed, copies.select(f"doc_id.{ROW_KEY}")).select(*docs.columns)
+    return without_rows(keyed, copies.select(f"doc_id.{key}"), key)
 
 
 def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

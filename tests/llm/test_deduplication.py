@@ -7,7 +7,7 @@ import xxhash
 from llm.conftest import sql_rows
 from pyspark.sql import functions as F
 
-from talentlens.llm import components, exact_dedup, line_dedup, simhash
+from talentlens.llm import components, corpus, exact_dedup, line_dedup, simhash
 
 
 @pytest.mark.parametrize("job, sql", [
@@ -24,15 +24,15 @@ def test_exact_copies_keep_the_largest_id(make_docs):
     docs = make_docs((1, long), (2, long), (3, long + "x"), (4, None), (5, ""), (6, "a"), (6, "a"), (None, "a"))
     rows = {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_dedup.exact_duplicates(docs).collect()}
     assert rows == {(1, 2, 2, False), (2, 2, 2, True), (3, 3, 1, True), (4, 5, 2, False), (5, 5, 2, True),
-                    (6, 6, 2, True), (None, 6, 2, False)}
+                    (6, 6, 3, True), (None, 6, 3, False)}
     kept = exact_dedup.drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 5, 6]
 
 
 def test_chunks_that_share_a_hash_are_told_apart(spark):
-    chunks = spark.createDataFrame([(1, b"t1", 0, 7, b"a"), (2, b"t2", 0, 7, b"b"), (3, b"t3", 0, 7, b"a")],
-                                   "doc_id long, text_sha256 binary, position int, hash long, digest binary")
+    chunks = spark.createDataFrame([(1, 1, b"t1", 0, 7, b"a"), (2, 2, b"t2", 0, 7, b"b"), (3, 3, b"t3", 0, 7, b"a")],
+                                   "row long, doc_id long, text_sha256 binary, position int, hash long, digest binary")
     recipe = {r.doc_id: r.recipe for r in exact_dedup.recipes(chunks).collect()}
     assert recipe[1] == recipe[3] != recipe[2]
 
@@ -129,3 +129,19 @@ def test_one_row_stays_for_each_text(make_docs, drop):
     kept = drop(docs)
     assert kept.columns == docs.columns
     assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(a, 1), (b, 2), (c, 2), (d, None)])
+
+
+@pytest.mark.parametrize("drop", [exact_dedup.drop_exact_duplicates, simhash.drop_near_duplicates])
+@pytest.mark.parametrize("written", [True, False])
+def test_a_column_of_the_caller_is_no_row_key(make_docs, spark, tmp_path, drop, written):
+    docs = make_docs((1, "the first of two texts"), (2, "some other words stand here"), (3, "the first of two texts"))
+    docs = docs.withColumn("row_key", F.when(F.col("doc_id") < 3, 7)).withColumn("Row_Key_", F.lit("same"))
+    key = None
+    if written:
+        docs.write.parquet(str(tmp_path / "docs"))
+        docs = spark.read.parquet(str(tmp_path / "docs"))
+        key = corpus.file_position(docs)
+        assert key is not None
+    kept = drop(docs, row_key=key)
+    assert kept.columns == docs.columns
+    assert sorted(r.text for r in kept.collect()) == ["some other words stand here", "the first of two texts"]
