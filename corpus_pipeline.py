@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talentlens.llm.corpus import with_new_keys
+from talentlens.llm.corpus import file_position
 from talentlens.llm.decontamination import drop_contaminated
 from talentlens.llm.exact_dedup import drop_exact_duplicates
 from talentlens.llm.packing import pack_pieces, token_pieces
@@ -15,16 +15,15 @@ from talentlens.session import scratch_path
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The good documents, each row with a key by which later stages drop it."""
-    return with_new_keys(keep_good_documents(docs, tables_dir))
+    return keep_good_documents(docs, tables_dir)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return drop_exact_duplicates(docs)
+    return drop_exact_duplicates(docs, file_position(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, row_key=file_position(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
