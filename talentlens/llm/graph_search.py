@@ -65,7 +65,11 @@ def beam_search(nodes: np.ndarray, edges: np.ndarray, start: int, queries: np.nd
 
 
 def pruned(nodes: np.ndarray, owners: np.ndarray, proposed: np.ndarray, edges: int, relax: float) -> np.ndarray:
-    """At most ``edges`` neighbours for each owner out of those ``proposed`` (-1 for none)."""
+    """At most ``edges`` neighbours for each owner out of those ``proposed`` (-1 for none).
+
+    Places that pruning leaves free go to the nearest of the others, so that no
+    node loses all edges that lead to it.
+    """
     length = float(nodes[0] @ nodes[0])
     near = nodes[proposed]
     away = 2 * (length - np.einsum("ncd,nd->nc", near, nodes[owners]))  # squared distances
@@ -74,16 +78,19 @@ def pruned(nodes: np.ndarray, owners: np.ndarray, proposed: np.ndarray, edges: i
     proposed, away, open_ = (np.take_along_axis(a, order, axis=1) for a in (proposed, away, open_))
     near = nodes[proposed]
     between = 2 * (length - near @ near.transpose(0, 2, 1))
-    kept, rows = np.full((len(owners), edges), -1), np.arange(len(owners))
+    turn = np.where(open_, 1 + np.arange(open_.shape[1]), np.inf) * edges  # the nearest of the rest come after those kept
+    rows = np.arange(len(owners))
     for i in range(edges):
         rows = rows[open_[rows].any(axis=1)]
         if not len(rows):
             break
         first = open_[rows].argmax(axis=1)
-        kept[rows, i] = proposed[rows, first]
+        turn[rows, first] = i
         open_[rows] &= relax ** 2 * between[rows, first] > away[rows]
         open_[rows, first] = False
-    return kept
+    order = np.argsort(turn, axis=1, kind="stable")[:, :edges]
+    kept = np.where(np.isfinite(np.take_along_axis(turn, order, axis=1)), np.take_along_axis(proposed, order, axis=1), -1)
+    return np.pad(kept, ((0, 0), (0, edges - kept.shape[1])), constant_values=-1)
 
 
 def with_back_edges(nodes: np.ndarray, edges: np.ndarray, added: np.ndarray, relax: float) -> None:
