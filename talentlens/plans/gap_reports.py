@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from talentlens.functions.claims import snapshot_date
 from talentlens.operators import gaps, snapshots, teams
 from talentlens.operators.cleaning import deduplicate_claims
+from talentlens.operators.training_plan import Post, training_plan
 from talentlens.plans.etl import CLEAN_CLAIMS_SQL, department_claims, raw_claims, scored_claims
 from talentlens.plans.snapshot_reports import SNAPSHOT_CLAIMS_SQL
 from talentlens.session import checkpointed
@@ -156,3 +159,25 @@ def request_shortfall_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def team_formation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A small team for every stored request whose members together hold the requested skills."""
     return teams.form_teams(department_claims(spark, tables_dir), read_skill_requests(spark, tables_dir))
+
+
+def latest_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned claims of the newest snapshot date, without names and load details."""
+    raw = raw_claims(spark, tables_dir)
+    last = snapshots.snapshot_dates(raw).agg(F.max("snapshot_date")).first()[0]
+    columns = ["employee_id", "department", "skill", "proficiency", "years_experience", "source_file"]
+    return snapshots.snapshot_claims(raw.select(*columns).where(snapshot_date("source_file") == F.lit(last)))
+
+
+def open_posts(latest: DataFrame, plans: DataFrame) -> list[Post]:
+    """The unfilled seats of each department and skill on the newest date, at most one entry per staffing plan."""
+    in_force = checkpointed(gaps.plans_in_force(plans, latest.select("snapshot_date").distinct()))
+    lacking = gaps.department_gap_trend(latest, in_force).where("gap > 0").select("department", "skill", "gap")
+    rows = lacking.join(in_force.select("department", "skill", "min_score"), ["department", "skill"]).collect()
+    return [Post(*row) for row in sorted(rows)]
+
+
+def gap_training_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whom to train for which open position, so that most gaps close with the fewest levels to learn."""
+    latest = checkpointed(latest_claims(spark, tables_dir))
+    return training_plan(latest, open_posts(latest, read_staffing_plans(spark, tables_dir)))
