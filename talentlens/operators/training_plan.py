@@ -99,7 +99,7 @@ def _filled(people: DataFrame) -> dict[int, int]:
 
 
 def _first_plan(people: DataFrame, posts: list[Post]) -> DataFrame:
-    """Let everybody without a post take the cheapest with room, the scarcest of several, until none is left."""
+    """Let everybody without a post take the cheapest with room until none is left."""
     while True:
         filled = _filled(people)
         room = {i: post.seats - filled.get(i, 0) for i, post in enumerate(posts) if post.seats > filled.get(i, 0)}
@@ -107,17 +107,23 @@ def _first_plan(people: DataFrame, posts: list[Post]) -> DataFrame:
         supply = {(r["option"]["post"], r["option"]["levels"]): r["count"] for r in offers if r["option"]["post"] in room}
         if not supply:
             return people
-        # The order in which a person prefers posts: few levels first, then many seats for few people.
-        order = sorted(supply, key=lambda k: (k[1], supply[k] / room[k[0]], k[0]))
+        # Among posts with equally few levels people spread by chance, more to those with many seats for few people.
         width = 1 + max(levels for _, levels in supply)
-        ranks: list[tuple | None] = [None] * (width * len(posts))
-        for rank, (post, levels) in enumerate(order):
-            ranks[post * width + levels] = (rank, post, room[post])
-        facts = people.sparkSession.createDataFrame([(ranks,)], "ranks array<struct<rank:int, wanted:int, room:int>>")
-        best = F.array_min(F.array_compact(F.transform(
-            "options", lambda o: F.when(o["levels"] < width, F.get("ranks", o["post"] * width + o["levels"])))))
-        asked = attach_scalars(people, facts).withColumn("best", F.when(F.col("post").isNull(), best)).select(*people.columns, "best.*")
-        placed = _numbered(asked.where("wanted IS NOT NULL"), "wanted", F.col("rank")).withColumn(
+        places: list[tuple | None] = [None] * (width * len(posts))
+        for (post, levels), people_there in supply.items():
+            places[post * width + levels] = (room[post], people_there / room[post])
+        facts = people.sparkSession.createDataFrame([(places,)], "places array<struct<room:int, people_a_seat:double>>")
+
+        def wish(option: Column) -> Column:
+            place = F.when(option["levels"] < width, F.get("places", option["post"] * width + option["levels"]))
+            chance = (F.pmod(F.xxhash64("employee_id", option["post"]), F.lit(1 << 20)) + 0.5) / (1 << 20)
+            return F.when(place.isNotNull(), F.struct(
+                option["levels"].alias("asked"), (-F.log(chance) * place["people_a_seat"]).alias("turn"),
+                option["post"].alias("wanted"), place["room"].alias("room")))
+
+        best = F.when(F.col("post").isNull(), F.array_min(F.array_compact(F.transform("options", wish))))
+        asked = attach_scalars(people, facts).withColumn("best", best).select(*people.columns, "best.*")
+        placed = _numbered(asked.where("wanted IS NOT NULL"), "wanted", F.col("asked")).withColumn(
             "post", F.when(F.col("place") <= F.col("room"), F.col("wanted")))
         people = checkpointed(asked.where("wanted IS NULL").select(*people.columns).unionByName(placed.select(*people.columns)))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from talentlens.operators.cleaning import clean_scores, clean_skills, prepare_claims
 from talentlens.schemas import CLAIMS_COLUMNS, SKILL_RECORDS_SCHEMA
-from talentlens.session import scratch_path
+from talentlens.session import checkpointed, scratch_path
 from talentlens.sources.csv_files import read_mixed_csv
 from talentlens.sources.tables import register_path, table_path
 
@@ -145,14 +145,36 @@ def run_skills_etl(spark: SparkSession, input_path: str, output_path: str,
     return EtlResult(output_path, rows, table)
 
 
-def run_mixed_header_etl(spark: SparkSession, uploads: dict[str, str], output_path: str) -> DataFrame:
-    """Clean CSV uploads (name to path) by their column names and write the table with all further columns.
+@dataclass
+class UploadResult:
+    claims: DataFrame
+    rejects: DataFrame  # source_file, field_count, fields
+    uploads: DataFrame  # source_file, intact, damaged
+
+
+def run_upload_etl(spark: SparkSession, uploads: dict[str, str], folder: str) -> UploadResult:
+    """Clean CSV uploads (name to path) by their column names and set damaged rows aside.
 
-    The further columns come unchanged from the surviving row. One whose name
-    the cleaned table uses itself gets underscores after it.
+    Rows with fewer or more fields than their upload's header are not cleaned but
+    stored with all their fields. Under ``folder`` it writes ``claims`` with all
+    further columns, ``rejects``, and ``uploads`` with the intact and damaged rows
+    of each. The further columns come unchanged from the surviving row. One whose
+    name the cleaned table uses itself gets underscores after it.
     """
     raw, further = read_mixed_csv(spark, uploads)
-    cleaned = clean_skills(raw, keep_extra=True)
+    raw = checkpointed(raw)  # parsed once for the three outputs
+    damaged = F.col("damaged").isNotNull()
+    outputs = {
+        "claims": _with_further_columns(clean_skills(raw.where(~damaged).drop("damaged"), keep_extra=True), further),
+        "rejects": raw.where(damaged).select("source_file", F.size("damaged").alias("field_count"), F.col("damaged").alias("fields")),
+        "uploads": raw.groupBy("source_file").agg(F.count_if(~damaged).alias("intact"), F.count_if(damaged).alias("damaged")),
+    }
+    for name, table in outputs.items():
+        table.write.mode("overwrite").parquet(f"{folder}/{name}")
+    return UploadResult(**{name: spark.read.parquet(f"{folder}/{name}") for name in outputs})
+
+
+def _with_further_columns(cleaned: DataFrame, further: list[str]) -> DataFrame:
     own = [c for c in CLAIMS_COLUMNS if c in cleaned.columns]
     used, extra = set(CLAIMS_COLUMNS), []
     for i, name in enumerate(further):
@@ -160,8 +182,7 @@ def run_mixed_header_etl(spark: SparkSession, uploads: dict[str, str], output_pa
             name += "_"
         used.add(name.lower())
         extra.append(F.col("extra")[i].alias(name))
-    cleaned.select(*own, *extra).write.mode("overwrite").parquet(output_path)
-    return spark.read.parquet(output_path)
+    return cleaned.select(*own, *extra)
 
 
 def skills_etl(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from talentlens.operators import assessments, gaps, snapshots
-from talentlens.plans.etl import run_mixed_header_etl
+from talentlens.plans.etl import run_upload_etl
 from talentlens.plans.learning_reports import run_learning_paths
 
 JAN, APR, JUL = date(2025, 1, 6), date(2025, 4, 7), date(2025, 7, 7)
@@ -67,11 +67,29 @@ def test_uploads_with_mixed_headers(spark, tmp_path):
     first.write_text('employee_id,name,department,skill,proficiency,years_experience\na,Ann,Ops,x,Expert,3\n"","N",O,x,,\n')
     second.write_text("a.b (c),source_file,years_experience,proficiency,skill,department,name,employee_id\n"
                       " Kept ,s,5,Expert,x,Ops,Ann,a\n,,1,,y,,,b\n")
-    table = run_mixed_header_etl(spark, {"one": str(first), "two": str(second)}, str(tmp_path / "out"))
+    table = run_upload_etl(spark, {"one": str(first), "two": str(second)}, str(tmp_path / "out")).claims
     assert table.columns == ["employee_id", "name", "department", "skill", "proficiency", "years_experience",
                              "proficiency_score", "source_file", "a.b (c)", "source_file_"]
     assert sorted(map(tuple, table.collect())) == [("a", "Ann", "Ops", "X", "EXPERT", 5, 4, "two", " Kept ", "s"),
                                                    ("b", None, None, "Y", None, 1, 2, "two", None, None)]
     bad.write_text("employee_id,name\na,b\n")
     with pytest.raises(ValueError, match="skill"):
-        run_mixed_header_etl(spark, {"three": str(bad)}, str(tmp_path / "out"))
+        run_upload_etl(spark, {"three": str(bad)}, str(tmp_path / "out"))
+
+
+def test_damaged_rows_are_set_aside_whole(spark, tmp_path):
+    """Uploads with two headers; the damaged rows are made up."""
+    header = "employee_id,name,department,skill,proficiency,years_experience"
+    texts = {
+        "a": f'{header}\ne1,Ann,Ops,SQL,Expert,3\ne2,"x, ""y""\nz", Ops ,R\n,,,,,,\n"",é,Ops,"a,b",Expert,1\n',
+        "b": f"{header}\ne3,Bo,Ops,SQL,Expert,3\n",
+        "c": "note," + header + '\nhi,e4,Cy,Ops,"C, D",Expert,3\ne5\n',
+    }
+    for name, text in texts.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    out = run_upload_etl(spark, {name: str(tmp_path / f"{name}.csv") for name in texts}, str(tmp_path / "out"))
+    assert sorted((r.employee_id, r.skill, r.note) for r in out.claims.collect()) == [
+        ("e1", "SQL", None), ("e3", "SQL", None), ("e4", "C, D", "hi")]
+    assert sorted((r.source_file, r.field_count, r.fields) for r in out.rejects.collect()) == [
+        ("a", 4, ["e2", 'x, "y"\nz', " Ops ", "R"]), ("a", 7, [""] * 7), ("c", 1, ["e5"])]
+    assert {r.source_file: (r.intact, r.damaged) for r in out.uploads.collect()} == {"a": (2, 2), "b": (1, 0), "c": (1, 1)}
