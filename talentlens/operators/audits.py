@@ -73,17 +73,15 @@ def skill_name_variants(raw: DataFrame) -> DataFrame:
 def duplicate_claims(prepared: DataFrame) -> DataFrame:
     """Keys seen on more than one scored row, and how their levels disagree.
 
-    ``prepared`` is normalised and scored but not deduplicated. The distinct
-    levels (at most the number of scores) and files (at most the number of
-    uploads) are small sets, so they are counted as set sizes in the same
-    hash aggregation instead of with extra distinct-aggregation passes.
+    ``prepared`` is normalised and scored but not deduplicated. Levels are counted
+    as the bits of a mask, so that all counts fit a hash aggregation.
     """
     out = prepared.groupBy("employee_id", "skill").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.size(F.collect_set("proficiency_score")).alias("levels"),
+        F.bit_count(F.bit_or(F.expr("shiftleft(1L, proficiency_score)"))).alias("levels"),
         F.min("proficiency_score").alias("min_score"),
         F.max("proficiency_score").alias("max_score"),
-        F.size(F.collect_set("source_file")).alias("files"),
+        F.count_distinct("source_file").alias("files"),
     )
     return out.where(F.col("rows") > 1).select(
         "employee_id", "skill", F.col("rows").cast("long"), F.col("levels").cast("long"),

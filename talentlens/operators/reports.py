@@ -92,21 +92,18 @@ def headline_metrics(claims: DataFrame, labelled_skills: DataFrame | None = None
 
     Clusters come from ``labelled_skills`` (a ``cluster_id`` per skill), or,
     for a labelling that is a function of the skill name, from the column
-    expression ``cluster_of_skill`` evaluated in the same pass over the claims.
+    expression ``cluster_of_skill``. ``claims`` is read twice.
     """
-    aggs = [
-        F.count_distinct("skill").alias("total_skills"),
-        F.count_distinct("employee_id").alias("total_employees"),
-        rounded_mean(F.sum("proficiency_score"), F.count("proficiency_score"), 1).alias("avg_proficiency"),
-    ]
-    if cluster_of_skill is not None:
-        people = claims.agg(*aggs, F.count_distinct(cluster_of_skill).alias("total_clusters"))
-    else:
-        clusters = labelled_skills.agg(F.count_distinct("cluster_id").alias("total_clusters"))
-        people = attach_scalars(claims.agg(*aggs), clusters)
-    return people.select(
-        F.col("total_skills").cast("long"), F.col("total_clusters").cast("long"),
-        F.col("total_employees").cast("long"), "avg_proficiency")
+    # One pass for skills and one for employees: counting both at once would copy every claim for each count.
+    skills = claims.groupBy("skill").agg(F.sum("proficiency_score").alias("score"), F.count("proficiency_score").alias("scored"))
+    clusters = F.lit(None) if cluster_of_skill is None else cluster_of_skill
+    totals = skills.select("*", clusters.alias("cluster")).agg(
+        F.count("skill").alias("total_skills"), rounded_mean(F.sum("score"), F.sum("scored"), 1).alias("avg_proficiency"),
+        F.count_distinct("cluster").alias("total_clusters"))
+    if cluster_of_skill is None:
+        totals = attach_scalars(totals.drop("total_clusters"), labelled_skills.agg(F.count_distinct("cluster_id").alias("total_clusters")))
+    people = claims.agg(F.count_distinct("employee_id").alias("total_employees"))
+    return attach_scalars(totals, people).select("total_skills", "total_clusters", "total_employees", "avg_proficiency")
 
 
 def search_skills(claims: DataFrame, text: str, exact: bool = False) -> DataFrame:

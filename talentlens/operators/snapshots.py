@@ -128,18 +128,33 @@ def upsert_current_skills(current: DataFrame | None, incoming: DataFrame) -> Dat
     return deduplicate_claims(rows, keys=("employee_id", "skill"), order=order).select(*cols)
 
 
+def merge_newer_claims(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The current-skills table after one snapshot; both have one row per (employee_id, skill).
+
+    The rule is that of :func:`upsert_current_skills`. As a join, it leaves a stored
+    table that is bucketed by the two keys where it lies.
+    """
+    keys = ["employee_id", "skill"]
+    fields = ["snapshot_date", *(c for c in SURVIVOR_ORDER if c in CURRENT_SKILLS_COLUMNS)]
+    old, new = (df.select(*keys, F.struct(*fields).alias(name)) for df, name in ((stored, "old"), (incoming, "new")))
+    merged = old.join(new, keys, "full_outer").select(*keys, F.greatest("old", "new").alias("claim"))
+    return merged.select(*keys, "claim.*").select(*CURRENT_SKILLS_COLUMNS)
+
+
 def department_trend(snapshots: DataFrame) -> DataFrame:
     """Per department and snapshot: headcount, distinct skills and mean proficiency.
 
     Each row also carries the change since the department's previous snapshot
     (NULL at its first). A NULL department is a group of its own. The window
-    runs over one row per (department, snapshot date).
+    runs over one row per (department, snapshot date). ``snapshots`` is read twice.
     """
-    per_date = snapshots.groupBy("snapshot_date", "department").agg(
-        F.count_distinct("employee_id").cast("long").alias("headcount"),
-        F.count_distinct("skill").cast("long").alias("skills"),
-        F.avg("proficiency_score").alias("avg_proficiency"),
-    )
+    # Employees and skills are counted apart: counting both at once would copy every claim for each count.
+    keys = ["snapshot_date", "department"]
+    skills = snapshots.groupBy(*keys, "skill").agg(F.sum("proficiency_score").alias("score"), F.count("proficiency_score").alias("scored"))
+    skills = skills.groupBy(*keys).agg(F.count(F.lit(1)).alias("skills"), (F.sum("score") / F.sum("scored")).alias("avg_proficiency"))
+    people = snapshots.groupBy(F.col("snapshot_date").alias("date"), F.col("department").alias("team")).agg(
+        F.count_distinct("employee_id").alias("headcount"))
+    per_date = skills.join(people, (F.col("snapshot_date") == F.col("date")) & F.col("department").eqNullSafe(F.col("team")))
     w = Window.partitionBy("department").orderBy("snapshot_date")
     return per_date.select(
         "snapshot_date", "department", "headcount", "skills", "avg_proficiency",

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from talentlens.operators import audits
+from talentlens.operators import audits, quantiles
 from talentlens.plans.etl import PREPARED_CLAIMS_SQL, prepared_claims, raw_claims
+from talentlens.session import scratch_path
 
 _YEARS_SQL = ("TRY_CAST(regexp_extract(trim(years_experience, ' '), "
               "'^([+-]?[0-9]+)([.][0-9]*)?$', 1) AS INTEGER)")
@@ -119,3 +121,15 @@ def upload_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def input_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record count, column names and a sample record of the raw uploads."""
     return audits.input_profile(raw_claims(spark, tables_dir))
+
+
+def store_upload_summaries(raw: DataFrame, path: str) -> DataFrame:
+    """Write one summary of years of experience for every upload; the summaries as stored."""
+    quantiles.upload_summaries(raw).write.mode("overwrite").parquet(path)
+    return raw.sparkSession.read.parquet(path)
+
+
+def upload_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantiles of years of experience for each snapshot date, from stored summaries of the uploads."""
+    stored = store_upload_summaries(raw_claims(spark, tables_dir), scratch_path(spark, "upload_summaries"))
+    return quantiles.quantiles_of(stored, F.col("snapshot_date"))

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from talentlens.operators import dbscan as dbscan_ops
 from talentlens.operators import features as feature_ops
 from talentlens.operators import kmeans as km
-from talentlens.operators import matrix, reports
+from talentlens.operators import matrix, reports, skill_tree
 from talentlens.operators import silhouette as sil
 from talentlens.operators.common import shared
 from talentlens.plans.assessment_reports import current_assessment_table
-from talentlens.plans.etl import scored_claims
+from talentlens.plans.etl import prepared_claims, scored_claims
 from talentlens.plans.skill_model import choose_k
 from talentlens.plans.skill_reports import skill_profile
 from talentlens.schemas import ASSESSMENT_SCORE_COLUMNS, PROFILE_FEATURES
@@ -44,7 +44,7 @@ def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tfidf_skill_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF weights of the words of skill names over the 50 most frequent terms."""
-    return feature_ops.tfidf_skill_names(skill_profile(spark, tables_dir).select("skill"))
+    return feature_ops.tfidf_skill_names(prepared_claims(spark, tables_dir).select("skill"))
 
 
 def _length_labelled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,6 +132,11 @@ def dbscan_skills(spark: SparkSession, tables_dir: str, eps: float = 0.5, min_sa
     return dbscan_ops.dbscan(standardize_features(spark, tables_dir), eps, min_samples)
 
 
+def skill_cluster_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tree of skills by their standardized profiles; ``skill_tree.cut_tree`` cuts it into clusters."""
+    return skill_tree.cluster_tree(standardize_features(spark, tables_dir))
+
+
 def text_features(profile: DataFrame, size: int = feature_ops.DEFAULT_VOCABULARY_SIZE) -> DataFrame:
     """Per skill: the name's TF-IDF vector followed by the standardized numeric features."""
     numeric = feature_ops.standardize_features(profile)
@@ -143,7 +148,7 @@ def text_features(profile: DataFrame, size: int = feature_ops.DEFAULT_VOCABULARY
 
 def cluster_skills_text(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """K-Means of skills on name TF-IDF joined with standardized numeric features."""
-    feats = km.materialize(text_features(skill_profile(spark, tables_dir)))
+    feats = km.materialize(text_features(shared(skill_profile(spark, tables_dir))))
     model = fit_skill_models(feats, [k])[k]
     return km.assign_clusters(feats, model).select("skill", "cluster_id")
 

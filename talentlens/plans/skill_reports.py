@@ -172,8 +172,8 @@ def length_labelled_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def headline_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard's headline numbers over the stand-in labelling."""
-    return reports.headline_metrics(scored_claims(spark, tables_dir),
-                                    cluster_of_skill=reports.length_mod_label())
+    claims = shared(scored_claims(spark, tables_dir).select("employee_id", "skill", "proficiency_score"))
+    return reports.headline_metrics(claims, cluster_of_skill=reports.length_mod_label())
 
 
 def cluster_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlens.functions.claims import is_dated_file, snapshot_date
 from talentlens.operators import snapshots
+from talentlens.operators.common import shared
 from talentlens.plans.etl import raw_claims
-from talentlens.session import scratch_path
+from talentlens.session import remove_folder, scratch_path
 
 # Cleaned claims of dated uploads, deduplicated within each snapshot date, as
 # SQL over ``skill_records``.
@@ -134,7 +137,9 @@ def skill_claims_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def department_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headcount, distinct skills and mean proficiency per department and snapshot, with changes."""
-    return snapshots.department_trend(snapshot_claims(spark, tables_dir))
+    columns = ["employee_id", "department", "skill", "proficiency", "years_experience", "source_file"]
+    claims = snapshots.snapshot_claims(raw_claims(spark, tables_dir).select(*columns))
+    return snapshots.department_trend(shared(claims.select(*snapshots.SNAPSHOT_KEYS, "department", "proficiency_score")))
 
 
 def run_current_skills_upsert(spark: SparkSession, raw: DataFrame, output_path: str,
@@ -151,23 +156,34 @@ def run_current_skills_upsert(spark: SparkSession, raw: DataFrame, output_path:
     return spark.read.parquet(output_path)
 
 
+def _store_buckets(claims: DataFrame, path: str) -> str:
+    """Write a table bucketed and sorted by its keys under ``path``; its name in the catalog."""
+    name = "current_skills_" + re.sub(r"\W", "_", path)[-80:]
+    buckets = int(claims.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    claims.write.bucketBy(buckets, "employee_id", "skill").sortBy("employee_id", "skill").option("path", path).saveAsTable(name)
+    return name
+
+
 def upsert_snapshots(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame:
     """Merge the dated snapshots in ``raw`` one after another into a current-skills table.
 
-    Every merge reads the table as the last one left it and writes the next
-    version to its own subfolder of ``folder``, so one that fails leaves the last
-    version whole. The files of a snapshot are picked by name, which the Parquet
-    scan can use to skip row groups.
+    The table is bucketed by employee and skill, so a merge moves the new snapshot
+    to the stored claims and leaves these where they are. Every merge writes the
+    next version to its own subfolder of ``folder`` and then removes the one
+    before, so one that fails leaves the last version whole. The files of a
+    snapshot are picked by name, which the Parquet scan can use to skip row groups.
     """
     uploads = (raw.where(is_dated_file("source_file")).select("source_file").distinct()
                .groupBy(snapshot_date("source_file").alias("day"))
                .agg(F.collect_list("source_file").alias("files")).orderBy("day").collect())
-    current = None
-    for version, upload in enumerate(uploads):
-        path = f"{folder}/version-{version}"
-        run_current_skills_upsert(spark, raw.where(F.col("source_file").isin(upload["files"])), path, current)
-        current = path
-    return spark.read.parquet(current) if current else run_current_skills_upsert(spark, raw, f"{folder}/version-0")
+    current = _store_buckets(snapshots.upsert_current_skills(None, snapshots.dated_claims(raw.limit(0))), f"{folder}/version-0")
+    for version, upload in enumerate(uploads, 1):
+        claims = snapshots.dated_claims(raw.where(F.col("source_file").isin(upload["files"])))
+        merged = snapshots.merge_newer_claims(spark.table(current), snapshots.upsert_current_skills(None, claims))
+        older, current = current, _store_buckets(merged, f"{folder}/version-{version}")
+        spark.sql(f"DROP TABLE {older}")
+        remove_folder(spark, f"{folder}/version-{version - 1}")
+    return spark.table(current)
 
 
 def current_skills_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

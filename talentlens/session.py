@@ -68,6 +68,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote itself."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def checkpointed(df):
     """``df`` written to the shared checkpoint folder and read back (lineage cut).
 
@@ -76,3 +82,14 @@ def checkpointed(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df, name: str):
+    """``df`` written to a scratch table and read back.
+
+    For loops of joins. Unlike a checkpoint, a table doesn't remember how its
+    rows were partitioned, which Spark would track through every further join.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

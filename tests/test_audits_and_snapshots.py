@@ -1,7 +1,9 @@
 import datetime
 
+import pytest
+
 from talentlens.operators import audits, snapshots
-from talentlens.plans import audit_reports, snapshot_reports
+from talentlens.plans import audit_reports, skill_reports, snapshot_reports
 from talentlens.schemas import SKILL_RECORDS_SCHEMA
 from talentlens.session import scratch_path
 
@@ -88,3 +90,18 @@ def test_input_profile_counts_and_shows_a_row(spark, small_dir):
     for name, value in got.sample.asDict().items():
         sample = sample.where(sample[name].eqNullSafe(value))
     assert sample.count() >= 1
+
+
+def test_stored_claims_are_not_moved_by_a_merge(spark, tmp_path):
+    stored = snapshot_reports.upsert_snapshots(spark, records(spark, UPLOADS), str(tmp_path / "current"))
+    merged = snapshots.merge_newer_claims(stored, snapshots.upsert_current_skills(None, snapshots.dated_claims(records(spark, UPLOADS))))
+    plan = merged._jdf.queryExecution().explainString(merged.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple"))
+    left = plan[plan.index("Join"):].split("Exchange")[0]
+    assert "Bucketed: true" in left and plan.count("Exchange hashpartitioning") == 1
+    assert [p.name for p in (tmp_path / "current").iterdir() if p.is_dir()] != []
+
+
+@pytest.mark.parametrize("job", [skill_reports.headline_metrics, snapshot_reports.department_trend, audit_reports.duplicate_claims])
+def test_claims_are_not_copied_for_each_count(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
