@@ -23,6 +23,9 @@ from talentlens.llm.corpus import id_and_text, read_documents
 # Edits allowed per character of an item.
 ERROR_RATE = 0.08
 
+# Shorter items, such as "yes", stand in texts that have nothing to do with the benchmark.
+MIN_ITEM_CHARS = 8
+
 # Characters of benchmark text that tasks look for in one pass over the documents.
 BLOCK_CHARS = 4_000_000
 
@@ -73,15 +76,41 @@ def closest_end(pattern: str, text: str, anchored: bool = False) -> tuple[int, i
     return best, end
 
 
+def copies_in(pattern: str, edits: int, text: str, low: int, high: int) -> Iterator[tuple[int, int, int]]:
+    """(start, end, edits) of the copies of ``pattern`` in a part of ``text``, none over another.
+
+    A pattern too short to allow edits must stand there as whole words.
+    """
+    parts = [(low, min(high, len(text)))]
+    while parts:
+        low, high = parts.pop()
+        if high - low < len(pattern) - edits:
+            continue
+        found, end = closest_end(pattern, text[low:high])
+        if found > edits:
+            continue
+        _, length = closest_end(pattern[::-1], text[low:low + end][::-1], anchored=True)
+        start, end = low + end - length, low + end
+        if edits or not (_inside_word(text, start) or _inside_word(text, end)):
+            yield start, end, found
+        parts += [(end, high), (low, start)]
+
+
+def _inside_word(text: str, at: int) -> bool:
+    return 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+
+
 class BenchmarkMatcher:
     """Finds a block of items (id, text) in texts."""
 
-    def __init__(self, items: list[tuple[object, str]], error_rate: float = ERROR_RATE):
+    def __init__(self, items: list[tuple[object, str]], error_rate: float = ERROR_RATE, min_chars: int = MIN_ITEM_CHARS):
         import ahocorasick
 
         by_text: dict[str, list] = defaultdict(list)
         for item_id, text in items:
-            by_text[single_spaced(folded(text)).strip()].append(item_id)
+            text = single_spaced(folded(text)).strip()
+            if len(text) >= min_chars:
+                by_text[text].append(item_id)
         self.items = [(text, int(len(text) * error_rate), ids) for text, ids in by_text.items()]
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for number, (text, edits, _) in enumerate(self.items):
@@ -108,16 +137,11 @@ class BenchmarkMatcher:
             for guess, following in zip(guesses, [*guesses[1:], None]):
                 if following is not None and following - guess <= 2 * edits:
                     continue
-                begin = max(0, low - edits)
-                window = text[begin:guess + len(pattern) + edits]
-                low = following
-                found, end = closest_end(pattern, window)
-                if found <= edits:
-                    _, length = closest_end(pattern[::-1], window[:end][::-1], anchored=True)
+                for begin, end, found in copies_in(pattern, edits, text, max(0, low - edits), guess + len(pattern) + edits):
                     places = places or places_in(spaced)
-                    first, last = places[begin + end - length], places[begin + end - 1]
                     for item_id in ids:
-                        yield item_id, first, last + 1, found
+                        yield item_id, places[begin], places[end - 1] + 1, found
+                low = following
 
 
 def benchmark_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> Iterator[list[tuple[object, str]]]:
@@ -134,12 +158,19 @@ def benchmark_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> It
         yield block
 
 
+def too_short_items(benchmark: DataFrame, min_chars: int = MIN_ITEM_CHARS) -> DataFrame:
+    """The items that no document is searched for, as they are too short to mean anything."""
+    text = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), f"[ {_SPACES}]+", " "))
+    return benchmark.where(F.char_length(text) < min_chars)
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
     """``doc_id, item_id, start, end, edits``: where documents hold benchmark items.
 
     Case and the kind and length of white space don't count as edits. Positions
     are code points, the end exclusive. Items without text match nothing, and items with
-    equal texts are all reported. An empty result means that all are clean. The
+    equal texts are all reported. Those under ``MIN_ITEM_CHARS`` characters are passed over
+    (see :func:`too_short_items`). An empty result means that all are clean. The
     documents are read once for every block of items.
     """
     doc_type = docs.schema["doc_id"].dataType.simpleString()

@@ -11,17 +11,17 @@ meets few runs however many came before it.
 from __future__ import annotations
 
 import string
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlens.llm.corpus import id_and_text, read_documents
-from talentlens.session import checkpointed, scratch_path
+from talentlens.llm.corpus import file_position, read_documents, with_row_keys
+from talentlens.session import checkpointed, remove_folder, scratch_path
 
 MIN_LINE_CHARS = 40
 MIN_DOCUMENTS = 5
 BATCHES = 4
+SAMPLED_IDS = 1000
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
@@ -33,19 +33,20 @@ def line_key(line: Column) -> Column:
         F.translate(stripped, string.ascii_uppercase, string.ascii_lowercase))
 
 
-def line_hashes(docs: DataFrame, min_chars: int = MIN_LINE_CHARS) -> DataFrame:
-    """``doc_id, hashes``: for each line its key's 128-bit hash, or null if it is short."""
+def line_hashes(docs: DataFrame, min_chars: int = MIN_LINE_CHARS, row_key: str | None = None) -> DataFrame:
+    """``doc_id, hashes``: for each line its key's 128-bit hash, or null if it is short; also the column ``row_key``."""
     def hashed(line: Column) -> Column:
         key = line_key(line)
         return F.when(F.char_length(key) >= min_chars, F.unhex(F.md5(key)))
 
-    return id_and_text(docs).select("doc_id", F.transform(F.split("text", "\n"), hashed).alias("hashes"))
+    text = F.coalesce("text", F.lit(""))
+    return docs.select(*([row_key] if row_key else []), "doc_id", F.transform(F.split(text, "\n"), hashed).alias("hashes"))
 
 
 class LineRuns:
     """The runs of one index: ``hash, n_documents, holder``.
 
-    ``holder`` is set only in the run that first held the line.
+    Only the run that first held a line says who its ``holder`` is.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fanout: int = 3):
@@ -64,10 +65,11 @@ class LineRuns:
         return self.spark.read.parquet(*paths) if paths else None
 
     def add(self, hashes: DataFrame) -> None:
-        """Index one more batch of :func:`line_hashes`."""
+        """Index one more batch of :func:`line_hashes`. Lines that no run holds are new, and the batch is their holder."""
         own = (hashes.select("doc_id", F.explode(F.array_distinct(F.array_compact("hashes"))).alias("hash"))
                .groupBy("hash").agg(F.count(F.lit(1)).alias("n_documents"), F.max("doc_id").alias("holder")))
         if (known := self.rows()) is not None:
+            own = checkpointed(own)
             new = own.join(known, "hash", "left_anti")
             seen = own.join(known, "hash", "left_semi")
             own = new.unionByName(seen.withColumn("holder", F.lit(None).cast(own.schema["holder"].dataType)))
@@ -80,47 +82,64 @@ class LineRuns:
                 if i + 1 == len(self.levels):
                     self.levels.append([])
                 self.levels[i + 1].append(self._write(merged(self.spark.read.parquet(*level))))
-                level.clear()
+                self._remove(level)
+
+    def clear(self) -> None:
+        """Remove all runs."""
+        for level in self.levels:
+            self._remove(level)
+
+    def _remove(self, level: list[str]) -> None:
+        for path in level:
+            remove_folder(self.spark, path)
+        level.clear()
 
 
 def merged(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("hash").agg(F.sum("n_documents").alias("n_documents"), F.max("holder").alias("holder"))
+    """One row per line; its only holder is that of the run that had it first."""
+    return rows.groupBy("hash").agg(F.sum("n_documents").alias("n_documents"), F.first("holder", ignorenulls=True).alias("holder"))
 
 
 def newest_first(hashes: DataFrame, batches: int = BATCHES) -> list[DataFrame]:
-    """Batches of about equal size by falling ``doc_id``; rows without an id come last."""
-    shares = [1 - i / batches for i in range(1, batches)]
-    row = hashes.agg(F.percentile_approx("doc_id", shares, 1000).alias("cuts")).first()
-    cuts = sorted(set(row["cuts"] or []), reverse=True)
+    """Batches of about equal size by falling ``doc_id``; rows without an id come last.
+
+    They are cut at ids from a sample of bounded size. Where they are cut changes no result.
+    """
+    ids = hashes.select("doc_id").where("doc_id IS NOT NULL")
+    sample = sorted(row[0] for row in ids.orderBy(F.xxhash64("doc_id")).limit(SAMPLED_IDS).collect())
+    cuts = sorted({sample[len(sample) * i // batches] for i in range(1, batches)}, reverse=True) if sample else []
     doc_id = F.col("doc_id")
-    lower = [doc_id >= cut for cut in cuts] + [F.lit(True)]
-    upper = [F.lit(True)] + [doc_id.isNull() | (doc_id < cut) for cut in cuts]
+    lower = [doc_id >= F.lit(cut) for cut in cuts] + [F.lit(True)]
+    upper = [F.lit(True)] + [doc_id.isNull() | (doc_id < F.lit(cut)) for cut in cuts]
     return [hashes.where(low & high) for low, high in zip(lower, upper)]
 
 
-def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_LINE_CHARS,
-                      min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_LINE_CHARS, min_documents: int = MIN_DOCUMENTS,
+                      row_key: Column | None = None) -> DataFrame:
     """``doc_id, n_lines, n_dropped, text`` with the shared lines taken out.
 
     A line of ``min_chars`` or more that ``min_documents`` or more documents hold
     stays only in the one with the largest ``doc_id``, which loses none of its
     repeats. A null or empty text is one empty line. Documents without an id
-    count as holders and keep their lines. Each repeated row counts as a
-    document.
+    count as holders and keep their lines. Each row counts as a document, also
+    one that repeats an id; ``row_key`` tells them apart (see
+    :func:`talentlens.llm.corpus.with_row_keys`).
     """
     spark = docs.sparkSession
-    hashes = checkpointed(line_hashes(docs, min_chars))
+    keyed, key = with_row_keys(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), row_key)
+    hashes = checkpointed(line_hashes(keyed, min_chars, key))
     runs = LineRuns(spark, scratch_path(spark, "line-runs"))
     for batch in newest_first(hashes):
         runs.add(batch)
     # Written first, so that Spark can split the join below where a third of all documents hold one line.
     shared = checkpointed(merged(runs.rows()).where(F.col("n_documents") >= min_documents).select("hash", "holder"))
-    dropped = (hashes.select("doc_id", F.posexplode("hashes").alias("position", "hash"))
+    runs.clear()
+    dropped = (hashes.select(key, "doc_id", F.posexplode("hashes").alias("position", "hash"))
                .where(F.col("hash").isNotNull()).join(shared, "hash").where(F.col("doc_id") != F.col("holder"))
-               .groupBy("doc_id").agg(F.sort_array(F.collect_set("position")).alias("dropped")))
+               .groupBy(key).agg(F.sort_array(F.collect_set("position")).alias("dropped")))
 
     # The lines between two dropped ones are a slice; the texts are joined unsorted.
-    joined = (id_and_text(docs).join(dropped.hint("shuffle_hash"), "doc_id", "left")
+    joined = (keyed.join(dropped.hint("shuffle_hash"), key, "left")
               .select("doc_id", "text", F.split("text", "\n").alias("lines"), "dropped")
               .withColumn("n_lines", F.size("lines").cast("long")))
     edges = F.concat(F.array(F.lit(-1)), F.col("dropped"), F.array(F.size("lines")))
@@ -136,7 +155,8 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_LINE_CHARS,
 
 def dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line counts of every document and a digest of the text that stays."""
-    cleaned = drop_shared_lines(read_documents(spark, tables_dir))
+    docs = read_documents(spark, tables_dir)
+    cleaned = drop_shared_lines(docs, row_key=file_position(docs))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 

@@ -139,8 +139,9 @@ def find_pii(docs: DataFrame, kinds: list[str] | None = None) -> DataFrame:
 
 
 def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts and places of the personal data in every document."""
+    """Counts and places of the personal data in every document, with a score for each place."""
     found = find_pii(read_documents(spark, tables_dir)).select(
         "doc_id", "spans", F.filter("spans", lambda s: s["kind"].isin(BASE_KINDS)).alias("base"))
     return found.select("doc_id", *(count_of(F.col("base"), kind).alias(f"n_{kind}") for kind in BASE_KINDS),
-                        F.sha2(joined(F.col("base")), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+                        F.sha2(joined(F.col("base")), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"),
+                        F.transform("spans", lambda s: s["score"]).alias("scores"))

@@ -9,6 +9,7 @@ place is a hash of its id modulo the size.
 
 from __future__ import annotations
 
+from math import isqrt
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,10 @@ def lookup_table(shards: list[str], size: int = TABLE_SIZE) -> list[int]:
     """For every place the number of the shard that claimed it.
 
     ``size`` must be prime: only then does every step lead through all places.
+    Any other one raises ``ValueError``.
     """
+    if size < 2 or any(size % n == 0 for n in range(2, isqrt(size) + 1)):
+        raise ValueError(f"{size} is not prime")
     if not 0 < len(shards) <= size:
         raise ValueError(f"{len(shards)} shards for {size} places")
     if len(set(shards)) < len(shards):

@@ -69,6 +69,16 @@ def test_runs_are_compacted_and_keep_the_first_holder(spark, tmp_path):
     assert rows == {b"*": (5, 9), **{bytes([i]): (1, i) for i in (9, 7, 5, 3, 1)}}
 
 
+def test_lines_are_dropped_by_row_and_for_any_kind_of_id(make_docs):
+    """Also where one id has two texts."""
+    shared = "This line stands in very many of the documents."
+    rows = [(i, f"{shared}\nown {i}") for i in range(5)] + [(0, f"{'a line of its own that is long enough ' * 2}\n{shared}")]
+    for kind in ("long", "string"):
+        docs = make_docs(*rows).withColumn("doc_id", F.col("doc_id").cast(kind))
+        kept = sorted(r.text for r in line_dedup.drop_shared_lines(docs).collect())
+        assert kept == sorted([f"own {i}" for i in range(4)] + [rows[4][1], rows[5][1].split("\n")[0]])
+
+
 def test_fingerprint_matches_its_definition():
     def by_bits(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))

@@ -97,6 +97,9 @@ def test_shards_are_even_and_stay_when_one_goes():
     for bad in ([], ["a", "a"]):
         with pytest.raises(ValueError):
             sharding.lookup_table(bad, 101)
+    for size in (1, 64, 1000):
+        with pytest.raises(ValueError):
+            sharding.lookup_table(["a"], size)
 
 
 def test_every_row_gets_a_shard(make_docs):
