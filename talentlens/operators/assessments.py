@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlens.functions.claims import clean_label, clean_text, rounded_mean
+from talentlens.operators.common import attach_scalars
 from talentlens.schemas import ASSESSMENT_SCORE_COLUMNS
 
 # Display names of the assessed critical skills, in the order of their score columns.
@@ -145,3 +146,28 @@ def employee_cluster_profile(labelled: DataFrame, columns: list[str] = TRAINING_
         F.count(F.lit(1)).cast("long").alias("employee_count"),
         *[_rounded_avg(c).alias(f"avg_{_skill(c)}") for c in columns],
     ).orderBy("cluster_id")
+
+
+def scores_with_claims(assessments: DataFrame, snapshots: DataFrame, dates: DataFrame,
+                       skills: dict[str, str] = CRITICAL_SKILLS) -> DataFrame:
+    """Every assessed score with the level its employee claimed on the latest snapshot until then (UTC).
+
+    ``snapshots`` has one claim per date, employee and skill. ``claimed_score`` is NULL
+    where that snapshot has no such claim. Scores from before the first snapshot are
+    left out, and repeated rows count once. The dates travel as one array.
+    """
+    results = F.array(*[F.struct(F.lit(name.upper()).alias("skill"), F.col(column).cast("int").alias("score"))
+                        for column, name in skills.items()])
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("assessed_at") / 86_400).cast("int"))
+    scores = assessments.distinct().select("employee_id", "assessed_at", day.alias("day"), F.inline(results)).where("score IS NOT NULL")
+    dated = attach_scalars(scores, dates.agg(F.collect_set("snapshot_date").alias("days"))).withColumn(
+        "snapshot_date", F.array_max(F.filter("days", lambda date: date <= F.col("day")))).where("snapshot_date IS NOT NULL")
+    claims = snapshots.select("snapshot_date", "employee_id", "skill", F.col("proficiency_score").alias("claimed_score"))
+    return dated.join(claims, ["snapshot_date", "employee_id", "skill"], "left").select(
+        "employee_id", "skill", "assessed_at", "score", "snapshot_date", "claimed_score")
+
+
+def scores_by_claimed_level(scores: DataFrame) -> DataFrame:
+    """Number and mean of the assessed scores per skill and claimed level; NULL is no claim."""
+    return scores.groupBy("skill", "claimed_score").agg(
+        F.count(F.lit(1)).alias("assessments"), F.avg("score").alias("avg_score"))

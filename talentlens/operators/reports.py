@@ -143,18 +143,21 @@ def cluster_stats(labelled: DataFrame) -> DataFrame:
              "avg_cluster_proficiency", "avg_cluster_experience")
 
 
-def cluster_cards(labelled: DataFrame, examples: int = 4) -> DataFrame:
+def cluster_cards(labelled: DataFrame, examples: int = 4, by: tuple[str, ...] = ()) -> DataFrame:
     """Dashboard cards: per cluster its most-held skill as name, examples and size.
 
     Examples are the first ``examples`` skills by holders, ties by name, found
     with a salted two-stage top-n so that a large cluster never sorts in one task.
+    The columns ``by`` split the clusters further, into cards of their own.
     """
+    keys = [*by, "cluster_id"]
     order = [F.desc("employee_count"), F.asc("skill")]
-    skills = labelled.select("cluster_id", "skill", "employee_count")
-    top = top_n_per_group(skills, ["cluster_id"], order, examples, salt_col=F.xxhash64("skill"))
-    top = top.groupBy("cluster_id").agg(F.sort_array(F.collect_list(F.struct("_pos", "skill"))).alias("_top"))
-    size = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).cast("long").alias("count"))
-    return top.join(size, "cluster_id").select(
+    skills = labelled.select(*keys, "skill", "employee_count")
+    top = top_n_per_group(skills, keys, order, examples, salt_col=F.xxhash64("skill"))
+    top = top.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_pos", "skill"))).alias("_top"))
+    size = labelled.groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("count"))
+    return top.join(size, keys).select(
+        *by,
         F.col("cluster_id").cast("int").alias("id"),
         F.col("_top")[0]["skill"].alias("name"),
         F.transform("_top", lambda t: t["skill"]).alias("skills"),

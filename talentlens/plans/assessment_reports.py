@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talentlens.operators import assessments, matrix
-from talentlens.plans.etl import CLEAN_CLAIMS_SQL, department_claims
+from talentlens.functions.claims import clean_label
+from talentlens.operators import assessments, matrix, snapshots
+from talentlens.plans.etl import CLEAN_CLAIMS_SQL, department_claims, raw_claims
+from talentlens.plans.snapshot_reports import SNAPSHOT_CLAIMS_SQL
 from talentlens.session import scratch_path
 from talentlens.sources.tables import read_assessments, read_skill_requests, register_path
 
@@ -90,6 +92,21 @@ FROM scored GROUP BY request_id, skill
 """
 
 
+CLAIMS_AGAINST_ASSESSMENTS_SQL = f"""
+WITH claims AS (SELECT snapshot_date, employee_id, skill, proficiency_score FROM ({SNAPSHOT_CLAIMS_SQL}) c),
+dates AS (SELECT DISTINCT snapshot_date FROM claims),
+scores AS (
+  SELECT employee_id, assessed_at::DATE AS day,
+         unnest(['KORVA', 'TESSELDB', 'NIMBUS CLOUD', 'VECTRA ML']) AS skill,
+         unnest([korva_score, tesseldb_score, nimbus_cloud_score, vectra_ml_score]) AS score
+  FROM (SELECT DISTINCT * FROM employee_skill_scores))
+SELECT s.skill, proficiency_score AS claimed_score, count(*) AS assessments, avg(score) AS avg_score
+FROM (SELECT * FROM scores ASOF JOIN dates ON day >= snapshot_date WHERE score IS NOT NULL) s
+LEFT JOIN claims USING (snapshot_date, employee_id, skill)
+GROUP BY s.skill, proficiency_score
+"""
+
+
 def _matrix_sql(fill: str) -> str:
     def col(skill):
         return f"coalesce(max(CASE WHEN skill = '{skill}' THEN proficiency_score END), {fill})"
@@ -184,3 +201,16 @@ def training_recommendations_from_claims(spark: SparkSession, tables_dir: str) -
     wide = matrix.employee_skill_matrix(department_claims(spark, tables_dir), fill=0)
     return assessments.training_recommendations(wide)
 
+
+def compare_claims(raw: DataFrame, scores: DataFrame, output_path: str) -> DataFrame:
+    """Write every assessed score with the level claimed at that time; returns the means per claimed level."""
+    assessed = [name.upper() for name in assessments.CRITICAL_SKILLS.values()]
+    claims = snapshots.snapshot_scores(raw.where(clean_label("skill").isin(assessed)))
+    assessments.scores_with_claims(scores, claims, snapshots.snapshot_dates(raw)).write.mode("overwrite").parquet(output_path)
+    return assessments.scores_by_claimed_level(raw.sparkSession.read.parquet(output_path))
+
+
+def claims_against_assessments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How employees who claimed a level were assessed, per skill; the compared scores go to scratch storage."""
+    return compare_claims(raw_claims(spark, tables_dir), read_assessments(spark, tables_dir),
+                          scratch_path(spark, "claims_against_assessments"))

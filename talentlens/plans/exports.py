@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from talentlens.operators import gaps, reports
-from talentlens.plans.etl import clean_claims, scored_claims
+from talentlens.operators import gaps, reports, site
+from talentlens.plans.etl import clean_claims, department_claims, scored_claims
 from talentlens.plans.gap_reports import GAP_PRIORITY_SQL, current_staffing_targets
 from talentlens.plans.skill_model import run_skill_clustering
 from talentlens.schemas import CLAIMS_SCHEMA
@@ -97,3 +97,18 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     claims = scored_claims(spark, tables_dir)
     targets = spark.read.parquet(f"{tables_dir.rstrip('/')}/staffing_targets.parquet")
     return refresh_dashboard(spark, claims, targets, scratch_path(spark, "dashboard")).headline
+
+
+def write_site_data(pages: DataFrame, path: str) -> DataFrame:
+    """Write one JSON file per row of ``pages``, each in a folder named for its department, and read them back."""
+    (pages.withColumn("page", F.col("department")).repartition("page")
+     .write.mode("overwrite").partitionBy("page").option("ignoreNullFields", "false").json(path))
+    return pages.sparkSession.read.schema(pages.schema).option("recursiveFileLookup", "true").json(path)
+
+
+def dashboard_site_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard's data files for a tables folder, one per department and one for all, in scratch storage."""
+    folder = scratch_path(spark, "dashboard_site")
+    claims = checkpointed(department_claims(spark, tables_dir))
+    clusters = run_skill_clustering(spark, claims, f"{folder}/clustering").clusters
+    return write_site_data(site.site_data(claims, clusters, current_staffing_targets(spark, tables_dir)), f"{folder}/site")

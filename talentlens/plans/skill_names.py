@@ -1,10 +1,10 @@
-"""Bringing different names of one skill together."""
+"""Skills that belong together: different names of one skill, and skills held by the same people."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talentlens.operators import holders, spelling
+from talentlens.operators import bundles, holders, spelling
 from talentlens.operators.common import shared
 from talentlens.plans.etl import clean_claims, scored_claims
 from talentlens.session import scratch_path
@@ -26,3 +26,8 @@ def misspelt_skill_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def skills_with_same_holders(spark: SparkSession, tables_dir: str, min_similarity: float = 0.5) -> DataFrame:
     """Pairs of skills that largely the same people hold, which may be two names of one skill."""
     return holders.similar_skills(scored_claims(spark, tables_dir), min_similarity)
+
+
+def skill_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sets of skills that at least one in a hundred employees hold together."""
+    return bundles.skill_bundles(scored_claims(spark, tables_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlens.functions.claims import is_dated_file, snapshot_date
-from talentlens.operators import snapshots
+from talentlens.operators import snapshots, turnover
 from talentlens.operators.common import shared
 from talentlens.plans.etl import raw_claims
 from talentlens.session import remove_folder, scratch_path
@@ -103,6 +103,27 @@ FROM (SELECT *, max(position) OVER (PARTITION BY employee_id, skill, run) = posi
 GROUP BY employee_id, skill, run
 """
 
+SKILL_TURNOVER_SQL = f"""
+WITH claims AS (SELECT snapshot_date, employee_id, skill FROM ({SNAPSHOT_CLAIMS_SQL}) c),
+people AS (SELECT DISTINCT snapshot_date, employee_id FROM claims),
+dates AS (SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS previous
+          FROM (SELECT DISTINCT snapshot_date FROM claims)),
+held AS (
+  SELECT snapshot_date, previous, employee_id, skill, bool_or(is_now) AS now, bool_or(NOT is_now) AS before
+  FROM (SELECT d.*, employee_id, skill, true AS is_now FROM dates d JOIN claims c ON c.snapshot_date = d.snapshot_date
+        UNION ALL SELECT d.*, employee_id, skill, false FROM dates d JOIN claims c ON c.snapshot_date = d.previous)
+  WHERE previous IS NOT NULL GROUP BY ALL)
+SELECT h.snapshot_date, skill, count(*) FILTER (before) AS previous_holders, count(*) FILTER (now) AS holders,
+       count(*) FILTER (now AND p.employee_id IS NULL) AS joined,
+       count(*) FILTER (now AND NOT before AND p.employee_id IS NOT NULL) AS learned,
+       count(*) FILTER (before AND NOT now AND n.employee_id IS NOT NULL) AS dropped,
+       count(*) FILTER (before AND n.employee_id IS NULL) AS departed
+FROM held h
+LEFT JOIN people n ON n.snapshot_date = h.snapshot_date AND n.employee_id = h.employee_id
+LEFT JOIN people p ON p.snapshot_date = h.previous AND p.employee_id = h.employee_id
+GROUP BY h.snapshot_date, skill
+"""
+
 
 def snapshot_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.snapshot_claims(raw_claims(spark, tables_dir))
@@ -117,6 +138,13 @@ def skill_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.skill_trend(snapshot_scores(spark, tables_dir))
 
 
+def skill_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who joined, learned, dropped or left with each skill between snapshots."""
+    raw = raw_claims(spark, tables_dir)
+    claims = snapshots.dated_claims(raw.select("employee_id", "skill", "proficiency", "source_file"))
+    return turnover.skill_turnover(claims, snapshots.snapshot_dates(raw))
+
+
 def employee_skill_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changes of an employee's score in a skill between consecutive snapshots."""
     scores = snapshots.snapshot_scores(raw_claims(spark, tables_dir), together=("employee_id", "skill"))

@@ -39,6 +39,7 @@ CASES = [
     (N.current_skills_upsert, N.CURRENT_SKILLS_UPSERT_SQL),
     (N.department_trend, N.DEPARTMENT_TREND_SQL),
     (N.skill_claims_history, N.SKILL_CLAIMS_HISTORY_SQL),
+    (N.skill_turnover, N.SKILL_TURNOVER_SQL),
     (L.learning_path_recommendations, L.LEARNING_PATH_RECOMMENDATIONS_SQL),
     (A.current_assessments, A.CURRENT_ASSESSMENTS_SQL),
     (A.training_recommendations, A.TRAINING_RECOMMENDATIONS_SQL),
@@ -48,6 +49,7 @@ CASES = [
     (A.department_heatmap, A.DEPARTMENT_HEATMAP_SQL),
     (A.employee_cluster_profile, A.EMPLOYEE_CLUSTER_PROFILE_SQL),
     (A.requested_skill_assessments, A.REQUESTED_SKILL_ASSESSMENTS_SQL),
+    (A.claims_against_assessments, A.CLAIMS_AGAINST_ASSESSMENTS_SQL),
     (A.employee_skill_matrix, A.EMPLOYEE_SKILL_MATRIX_SQL),
     (A.training_recommendations_from_claims, A.TRAINING_RECOMMENDATIONS_FROM_CLAIMS_SQL),
     (G.current_staffing_targets, G.CURRENT_STAFFING_TARGETS_SQL),
@@ -82,6 +84,8 @@ def test_odd_tables(spark, data_root):
                      (G.request_shortfall_batch, G.REQUEST_SHORTFALL_BATCH_SQL),
                      (G.department_gap_trend, G.DEPARTMENT_GAP_TREND_SQL),
                      (N.skill_claims_history, N.SKILL_CLAIMS_HISTORY_SQL),
+                     (N.skill_turnover, N.SKILL_TURNOVER_SQL),
+                     (A.claims_against_assessments, A.CLAIMS_AGAINST_ASSESSMENTS_SQL),
                      (A.requested_skill_assessments, A.REQUESTED_SKILL_ASSESSMENTS_SQL),
                      (L.learning_path_recommendations, L.LEARNING_PATH_RECOMMENDATIONS_SQL)]:
         assert_matches_sql(job(spark, odd), con, sql)
