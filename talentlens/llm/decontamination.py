@@ -2,7 +2,8 @@
 
 With at most k edits, at least one of k + 1 pieces of an item survives as it was
 written. An Aho-Corasick automaton finds every piece in one pass over a text.
-Around the hits of an item, Myers' bit-parallel algorithm then measures how many
+Many pieces are common phrases, so ever larger parts of the item around a hit are
+looked at first. Where they fit, Myers' bit-parallel algorithm measures how many
 edits the text is away from the whole item. A document that only shares a phrase
 with an item stays clean.
 """
@@ -12,7 +13,8 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,6 +102,52 @@ def _inside_word(text: str, at: int) -> bool:
     return 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
 
 
+class Piece(NamedTuple):
+    """A piece of an item and the parts of the item around it, the smallest first.
+
+    The k + 1 pieces are halved again and again, down to two or three. In a copy with
+    at most k edits one half has fewer edits than pieces, one half of that again, and in
+    the end a piece is unchanged. Of the halves of its neighbours at least one is, too.
+    """
+
+    start: int
+    end: int
+    edits: int  # allowed in the smallest part
+    halves: tuple[tuple[int, int], ...]  # of the other pieces in it
+    parts: tuple[tuple[int, int, int], ...]  # start, end, allowed edits
+
+
+def _divided(spans: list[tuple[int, int]], parts: tuple = ()) -> Iterator[Piece]:
+    if len(spans) > 3:
+        for half in (spans[:len(spans) // 2], spans[len(spans) // 2:]):
+            yield from _divided(half, ((half[0][0], half[-1][1], len(half) - 1), *parts))
+        return
+    for own in spans:
+        halves = [half for low, high in spans if (low, high) != own for half in ((low, (low + high) // 2), ((low + high) // 2, high))]
+        yield Piece(*own, len(spans) - 1, tuple(halves), parts)
+
+
+@lru_cache(maxsize=10_000)
+def pieces_of(length: int, edits: int) -> tuple[Piece, ...]:
+    """The ``edits + 1`` pieces of every item with this length."""
+    cuts = [length * i // (edits + 1) for i in range(edits + 2)]
+    return tuple(_divided([*zip(cuts, cuts[1:])]))
+
+
+def fits_around(piece: Piece, item: str, text: str, start: int) -> bool:
+    """Whether the text around an unchanged ``piece`` can be the item, which would start at ``start``."""
+    def near(low: int, high: int, edits: int) -> tuple[int, int]:
+        return max(0, start + low - edits), max(0, start + high + edits)
+
+    if piece.halves and all(text.find(item[low:high], *near(low, high, piece.edits)) < 0 for low, high in piece.halves):
+        return False
+    for low, high, edits in piece.parts:
+        part, (first, last) = item[low:high], near(low, high, edits)
+        if text.find(part, first, last) < 0 and closest_end(part, text[first:last])[0] > edits:
+            return False
+    return True
+
+
 class BenchmarkMatcher:
     """Finds a block of items (id, text) in texts."""
 
@@ -112,11 +160,10 @@ class BenchmarkMatcher:
             if len(text) >= min_chars:
                 by_text[text].append(item_id)
         self.items = [(text, int(len(text) * error_rate), ids) for text, ids in by_text.items()]
-        pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
+        pieces: dict[str, list[tuple[int, Piece]]] = defaultdict(list)
         for number, (text, edits, _) in enumerate(self.items):
-            cuts = [len(text) * i // (edits + 1) for i in range(edits + 2)]
-            for start, end in zip(cuts, cuts[1:]):
-                pieces[text[start:end]].append((number, end))
+            for piece in pieces_of(len(text), edits):
+                pieces[text[piece.start:piece.end]].append((number, piece))
         self.pieces = ahocorasick.Automaton()
         for piece, uses in pieces.items():
             self.pieces.add_word(piece, uses)
@@ -128,8 +175,10 @@ class BenchmarkMatcher:
         text, places = single_spaced(spaced), None
         starts: dict[int, list[int]] = defaultdict(list)  # where an item with this hit would start
         for last, uses in self.pieces.iter(text):
-            for number, end in uses:
-                starts[number].append(last + 1 - end)
+            for number, piece in uses:
+                start = last + 1 - piece.end
+                if fits_around(piece, self.items[number][0], text, start):
+                    starts[number].append(start)
         for number, guesses in starts.items():
             pattern, edits, ids = self.items[number]
             guesses.sort()
