@@ -27,6 +27,8 @@ BUCKETS = 1 << 14
 DIMENSIONS = 64
 BUCKETS_PER_ROW = 256  # of the vector table, as it is summed up
 
+TASK_GROUPS = 16  # whose tables are summed up apart, so that more machines can share that work
+
 # Labelled documents the network is fitted on, at most: those whose id hashes lowest.
 MAX_EXAMPLES = 20_000
 HIDDEN = 32
@@ -74,7 +76,8 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     """Vectors of length 1 for all buckets, from every neighbouring pair of words.
 
     A task adds up its documents and returns one table. The tables are added up
-    by their rows, and only the sum reaches the driver.
+    by their rows, first within groups of tasks and then over all, and only the sum
+    reaches the driver.
     """
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         places, sums = index_places(), np.zeros(BUCKETS * DIMENSIONS, np.int64)
@@ -104,7 +107,9 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
         return pd.DataFrame({"row": range(len(rows)), "sums": [r.tobytes() for r in rows]})
 
     texts = id_and_text(docs).select(F.col("text").cast("binary").alias("text"))
-    tables = texts.mapInPandas(gather, "row int, sums binary").repartition("row").mapInPandas(add_up, "row int, sums binary")
+    tables = texts.mapInPandas(gather, "row int, sums binary").withColumn("tasks", F.spark_partition_id() % TASK_GROUPS)
+    for keys in (["row", "tasks"], ["row"]):
+        tables = tables.repartition(*keys).mapInPandas(add_up, "row int, sums binary")
     vectors = np.zeros((BUCKETS // BUCKETS_PER_ROW, BUCKETS_PER_ROW * DIMENSIONS), np.float32)
     for row in tables.toLocalIterator():
         vectors[row["row"]] = np.frombuffer(row["sums"], np.int64)
