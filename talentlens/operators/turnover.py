@@ -34,7 +34,7 @@ def skill_turnover(claims: DataFrame, dates: DataFrame) -> DataFrame:
     changes = alike.select("*", F.expr(
         f"explode(filter(sequence(1, {DATES}), i -> getbit(held, i) + getbit(held, i - 1) > 0)) AS i")).select(
         "skill", "people", (F.col("number") * DATES + F.col("i") - 1).alias("position"),
-        *[F.expr(f"getbit({dates}, {i}) = 1").alias(name) for name, dates, i in (
+        *[F.expr(f"getbit({bits}, {i}) = 1").alias(name) for name, bits, i in (
             ("now", "held", "i"), ("before", "held", "i - 1"), ("here", "present", "i"), ("was_here", "present", "i - 1"))])
 
     def people(condition: str):
