@@ -1,5 +1,6 @@
 import pytest
 import datetime
+from pathlib import Path
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from talentlens.operators.cleaning import clean_scores, clean_skills
 from talentlens.operators.profiles import skill_profile
+from talentlens.plans.etl import run_upload_etl
 from talentlens.plans.exports import export_gap_report
 from talentlens.schemas import CLAIMS_SCHEMA, RAW_CSV_SCHEMA, SKILL_RECORDS_SCHEMA
-from talentlens.session import scratch_path
+from talentlens.session import checkpoint_root, scratch_path
 from talentlens.sources.csv_files import read_csv, read_raw_csv, write_csv
 from talentlens.streaming import claims_stream
 
@@ -152,3 +154,22 @@ def test_old_uploads_are_still_read(spark, small_dir, tmp_path):
              .option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start())
     query.awaitTermination(120)
     assert spark.table("old_uploads").count() == 10
+
+
+def test_upload_etl_leaves_only_its_outputs(spark, tmp_path):
+    """The parsed uploads are as large as the input, so their copy goes once all outputs are written."""
+    (tmp_path / "in.csv").write_text("employee_id,name,department,skill,proficiency,years_experience\ne1,Ann,Ops,Go,Expert,3\ne2,Bo\n")
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = {*root.rglob("*")}
+    result = run_upload_etl(spark, {"in": str(tmp_path / "in.csv")}, str(tmp_path / "out"))
+    assert (result.claims.count(), result.rejects.count(), result.uploads.count()) == (1, 1, 1)
+    assert {*root.rglob("*")} <= before
+
+
+def test_batches_are_stored_as_cleaned_and_merged_when_read(spark, tmp_path):
+    """Storing a batch moves no rows, so rows with one key stay side by side until the table is read."""
+    rows = [("e1", "Ann", "Ops", skill, "Expert", years, "f", None) for skill, years in (("Go", "3"), ("go ", "5"))]
+    sink = claims_stream.ClaimsSink(str(tmp_path))
+    sink(spark.createDataFrame(rows, SKILL_RECORDS_SCHEMA), 0)
+    assert spark.read.parquet(f"{tmp_path}/changes/batch_id=0").count() == 2
+    assert [(r.skill, r.years_experience) for r in claims_stream.read_claims_table(spark, str(tmp_path)).collect()] == [("GO", 5)]
