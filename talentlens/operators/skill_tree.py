@@ -6,6 +6,9 @@ tree of all. So the points are dealt into blocks, and each pair of blocks gives
 tree of its own points. What is left are few links for each point, and Borůvka's
 rounds pick the final ones: in each round every group of points takes its shortest
 link to another group.
+
+Points at the same place are compared with others once, through the one with the
+smallest name: its links come first among equally long ones.
 """
 
 from __future__ import annotations
@@ -108,8 +111,19 @@ def cluster_tree(points: DataFrame, block_points: int = BLOCK_POINTS) -> DataFra
     Of all ways to connect the points it has the least total distance. Equally
     long links are ranked by ``skill_a``, then ``skill_b``.
     """
-    tree, _ = spanning_links(_candidate_links(shared(points.select("skill", "features")), block_points))
-    return tree.select(F.col("a").alias("skill_a"), F.col("b").alias("skill_b"), "distance")
+    points = shared(points.select("skill", "features"))
+    places = _stored(points.groupBy("features").agg(F.min("skill").alias("first")))
+    firsts = places.select(F.col("first").alias("skill"), "features")
+    tree, _ = spanning_links(_candidate_links(firsts, block_points))
+    apart = points.join(places, "features").where("skill != first")
+    # Different places whose distance rounds to 0 share their equally short links, so all their points take part.
+    near = _stored(tree.where("distance = 0").select(F.explode(F.array("a", "b")).alias("first")).distinct())
+    if not near.isEmpty():
+        members = _stored(apart.join(near, "first", "left_semi").select("skill", "features"))
+        tree, _ = spanning_links(_candidate_links(firsts.unionByName(members), block_points))
+        apart = apart.join(near, "first", "left_anti")
+    same_place = apart.select(F.col("first").alias("a"), F.col("skill").alias("b"), F.lit(0.0).alias("distance"))
+    return tree.unionByName(same_place).select(F.col("a").alias("skill_a"), F.col("b").alias("skill_b"), "distance")
 
 
 def cut_tree(tree: DataFrame, points: DataFrame, distance: float) -> DataFrame:

@@ -54,6 +54,18 @@ def test_tree_of_uploaded_skills(spark, mid_dir, block_points):
     assert sorted(tuple(r) for r in tree.collect()) == sorted(wanted)
 
 
+def test_points_at_one_place_are_compared_once(spark, monkeypatch):
+    """Also where different places are so near that their distance rounds to 0."""
+    compared, links = [], skill_tree._candidate_links
+    monkeypatch.setattr(skill_tree, "_candidate_links", lambda points, size: compared.append(points.count()) or links(points, size))
+    points = {f"s{i}": [float(i % 3), 0.0] for i in range(60)}
+    for near, wanted in ((points, [3]), (points | {f"r{i}": [1 + 1e-11 * i, 0.0] for i in range(1, 4)} | {"t": [1 + 1e-11, 0.0]}, [6, 26])):
+        compared.clear()
+        tree = skill_tree.cluster_tree(spark.createDataFrame([*near.items()], "skill string, features array<double>"), 25)
+        assert sorted(tuple(r) for r in tree.collect()) == sorted(plain_tree(near))
+        assert compared == wanted
+
+
 def test_cuts_follow_all_links(spark):
     """With many equal points and distances."""
     random = Random(2)
