@@ -4,9 +4,10 @@ New upload files are discovered by Structured Streaming's file source, each
 processed exactly once (the source records them in the checkpoint). Every
 micro-batch is cleaned as in the ETL and merged by (employee_id, skill):
 
-* The batch's survivors are written to ``<table>/changes/batch_id=<n>``,
+* The batch's cleaned rows are written to ``<table>/changes/batch_id=<n>``,
   replacing that folder, so a batch replayed after a failure rewrites the same
-  rows instead of adding more.
+  rows instead of adding more. They need no shuffle, as rows with one key are
+  merged when the table is compacted or read.
 * Every ``compact_every`` batches the merged table is also written as a base,
   ``<table>/base/upto=<n>``; reading the table takes the newest base and the
   changes after it.
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from talentlens.operators.cleaning import clean_skills, deduplicate_claims, survivor_scores
+from talentlens.operators.cleaning import deduplicate_claims, prepare_claims, survivor_scores
 from talentlens.operators.profiles import skill_profile
 from talentlens.schemas import CLAIMS_COLUMNS, CLAIMS_SCHEMA, SKILL_RECORDS_SCHEMA
 
@@ -119,7 +120,7 @@ class ClaimsSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        cleaned = clean_skills(batch)
+        cleaned = prepare_claims(batch).select(*CLAIMS_COLUMNS)
         cleaned.write.mode("overwrite").parquet(f"{self.table_dir}/{CHANGES}/batch_id={batch_id}")
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             merged = read_claims_table(spark, self.table_dir, upto=batch_id)
