@@ -34,11 +34,15 @@ def record_quality_report(raw: DataFrame, levels: dict[str, int] | None = None)
 
     All nine counts come from one scan: seven are conditional counts, and the
     two that need distinct counts (repeated rows, merged claims) share the
-    same aggregation.
+    same aggregation. Whole rows are told apart by 128 bits of hashes, which are
+    far shorter than the rows.
     """
     levels = PROFICIENCY_LEVELS if levels is None else levels
     known = clean_label("proficiency").isin(list(levels))
     keyed = F.col("employee_id").isNotNull() & F.col("skill").isNotNull()
+    # A hash passes over nulls, so it also takes in which columns are null.
+    columns = [F.col(c) for c in raw.columns]
+    row = [F.xxhash64(F.lit(half), *columns, *[c.isNull() for c in columns]) for half in (0, 1)]
     counts = raw.agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(F.col("employee_id").isNull()).alias("null_employee_id"),
@@ -46,7 +50,7 @@ def record_quality_report(raw: DataFrame, levels: dict[str, int] | None = None)
         F.count_if(clean_text("skill") == "").alias("blank_skill"),
         F.count_if(F.col("proficiency").isNull() | ~known).alias("unknown_proficiency"),
         F.count_if(years_as_int("years_experience").isNull()).alias("bad_years"),
-        F.count_distinct(F.struct(*[F.col(c) for c in raw.columns])).alias("_distinct_rows"),
+        F.count_distinct(*row).alias("_distinct_rows"),
         F.count_if(keyed).alias("_keyed"),
         F.count_distinct(F.col("employee_id"), clean_label("skill")).alias("_claims"),
         F.count_if(~is_dated_file("source_file")).alias("undated_file"),

@@ -105,3 +105,20 @@ def test_stored_claims_are_not_moved_by_a_merge(spark, tmp_path):
 def test_claims_are_not_copied_for_each_count(spark, small_dir, job):
     plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Expand" not in plan and "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+
+
+def test_repeated_rows_are_counted_without_moving_whole_rows(spark):
+    """Also among rows that differ only in which columns are null."""
+    rows = [("e1", None, "x", "Go"), ("e1", None, "x", "Go"), ("e1", "x", None, "Go"), ("e2", "x", None, "Go")]
+    raw = spark.createDataFrame([(*r, "Expert", "3", "f", None) for r in rows], SKILL_RECORDS_SCHEMA)
+    report = audits.record_quality_report(raw)
+    counts = {r.check: r.rows for r in report.collect()}
+    assert counts["repeated_row"] == 1 and counts["merged_claims"] == 2
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert "xxhash64(" in plan and "named_struct(" not in plan
+
+
+def test_department_trend_reads_its_claims_from_a_table(spark, small_dir):
+    """A checkpoint of all claims takes several times the space."""
+    plan = snapshot_reports.department_trend(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "parquet" in plan and "LogicalRDD" not in plan
