@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from talentlens.functions.claims import is_dated_file, snapshot_date
 from talentlens.operators import snapshots, turnover
-from talentlens.operators.common import shared
 from talentlens.plans.etl import raw_claims
-from talentlens.session import remove_folder, scratch_path
+from talentlens.session import remove_folder, scratch_path, written
 
 # Cleaned claims of dated uploads, deduplicated within each snapshot date, as
 # SQL over ``skill_records``.
@@ -167,7 +166,9 @@ def department_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headcount, distinct skills and mean proficiency per department and snapshot, with changes."""
     columns = ["employee_id", "department", "skill", "proficiency", "years_experience", "source_file"]
     claims = snapshots.snapshot_claims(raw_claims(spark, tables_dir).select(*columns))
-    return snapshots.department_trend(shared(claims.select(*snapshots.SNAPSHOT_KEYS, "department", "proficiency_score")))
+    columns = [*snapshots.SNAPSHOT_KEYS, "department", "proficiency_score"]
+    # As many rows as there are claims: a table packs them far better than a checkpoint.
+    return snapshots.department_trend(written(claims.select(*columns), "department_trend"))
 
 
 def run_current_skills_upsert(spark: SparkSession, raw: DataFrame, output_path: str,
