@@ -4,6 +4,9 @@ Members are picked one at a time, always the employee who covers most of the
 skills still open. Each pick compares all open requests of a scope with all its
 employees, block by block: a task holds one block of either and returns its best
 employee for every request. Requests that ask the same are answered once.
+
+Only employees who are the best at some set of skills can be picked. There are far
+fewer of them than employees, so the others are left out first.
 """
 
 from __future__ import annotations
@@ -23,6 +26,9 @@ EVERYONE = "all"
 # Rows of one block of employees and of one block of requests.
 EMPLOYEES, REQUESTS = 10_000, 2_000
 
+# Employees with more of the requested skills than this always take part, as each has 2 ** skills sets.
+MOST_SKILLS = 12
+
 # Employees compared at once within a task.
 _CHUNK = 1024
 
@@ -49,6 +55,24 @@ def held_skills(claims: DataFrame, teams: DataFrame) -> DataFrame:
             .toDF("scope", "employee_id", "skills", "scores"))
 
 
+def contenders(held: DataFrame, most_skills: int = MOST_SKILLS) -> DataFrame:
+    """The rows of ``held`` (see :func:`held_skills`) that can be the best choice for any request.
+
+    Whoever is picked has the highest sum of scores in the skills they cover, and the
+    smallest id among equals, of all who hold these skills: others who cover as many
+    would come first otherwise.
+    """
+    columns = ["scope", "employee_id", "skills", "scores"]
+    claims = F.array_sort(F.arrays_zip("skills", "scores"))
+    few = held.where(F.size("skills") <= most_skills).groupBy("scope", claims.alias("claims")).agg(F.min("employee_id").alias("employee_id"))
+    sets = few.withColumn("chosen", F.explode(F.expr("sequence(1, shiftleft(1, size(claims)) - 1)")))
+    sets = sets.withColumn("part", F.expr("filter(claims, (claim, place) -> getbit(chosen, place) = 1)"))
+    best = sets.groupBy("scope", F.col("part.skills").alias("part")).agg(F.min(F.struct(
+        F.expr("-aggregate(part.scores, 0L, (total, score) -> total + score)").alias("total"), "employee_id", "claims")).alias("best"))
+    best = best.select("scope", "best.employee_id", "best.claims.skills", "best.claims.scores").distinct()
+    return best.unionByName(held.where(F.size("skills") > most_skills).select(*columns))
+
+
 def best_members(requests: pd.DataFrame, employees: pd.DataFrame) -> pd.DataFrame:
     """For each request (``team, open``) the employee who covers most open skills.
 
@@ -94,7 +118,8 @@ def form_teams(claims: DataFrame, requests: DataFrame, employee_block: int = EMP
     request has skills.
     """
     asked = checkpointed(requested_teams(requests).withColumn("team", F.sha2(F.to_json(F.struct("scope", "skills")), 256)))
-    held = checkpointed(held_skills(claims, asked))
+    held = held_skills(claims, asked).join(asked.select("scope").distinct(), "scope", "left_semi")
+    held = checkpointed(contenders(held))
     teams = asked.select("team", "scope", F.col("skills").alias("open")).distinct()
     employee_blocks = -(-held.count() // employee_block) or 1
     request_blocks = -(-teams.count() // request_block) or 1

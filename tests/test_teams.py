@@ -2,7 +2,7 @@
 
 import pytest
 
-from talentlens.operators.teams import form_teams, requested_teams
+from talentlens.operators.teams import contenders, form_teams, requested_teams
 from talentlens.plans.etl import department_claims
 from talentlens.sources.tables import read_skill_requests
 
@@ -36,6 +36,15 @@ def test_matches_a_greedy_search(spark, data_root, folder, blocks):
     assert len(expected) > 3 and set(got) == expected
 
 
+def test_only_the_best_at_some_set_of_skills_take_part(spark):
+    held = spark.createDataFrame(
+        [("all", "a", ["X"], [3]), ("all", "b", ["X"], [3]), ("all", "c", ["Y", "X"], [1, 3]), ("all", "d", ["X", "Y"], [2, 2]),
+         ("all", "e", ["X", "Y", "Z"], [1, 1, 1]), ("Ops", "b", ["X"], [3])],
+        "scope string, employee_id string, skills array<string>, scores array<int>")
+    for most_skills, wanted in ((3, "acdeb"), (2, "acdeb"), (1, "acdeb"), (0, "abcdeb")):
+        assert sorted(r.employee_id for r in contenders(held, most_skills).collect()) == sorted(wanted)
+
+
 def test_ties_and_requests_nobody_serves(spark):
     claims = spark.createDataFrame(
         [("b", "Ops", "X", 3), ("a", "Ops", "X", 3), ("c", "Ops", "Y", 1), ("d", "Lab", "X", 4), ("d", None, "Y", 1)],
