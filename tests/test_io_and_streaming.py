@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from talentlens.operators.cleaning import clean_scores, clean_skills
 from talentlens.operators.profiles import skill_profile
+from talentlens.plans import etl
 from talentlens.plans.etl import run_upload_etl
 from talentlens.plans.exports import export_gap_report
 from talentlens.schemas import CLAIMS_SCHEMA, RAW_CSV_SCHEMA, SKILL_RECORDS_SCHEMA
@@ -156,14 +157,16 @@ def test_old_uploads_are_still_read(spark, small_dir, tmp_path):
     assert spark.table("old_uploads").count() == 10
 
 
-def test_upload_etl_leaves_only_its_outputs(spark, tmp_path):
+def test_upload_etl_leaves_only_its_outputs(spark, tmp_path, monkeypatch):
     """The parsed uploads are as large as the input, so their copy goes once all outputs are written."""
     (tmp_path / "in.csv").write_text("employee_id,name,department,skill,proficiency,years_experience\ne1,Ann,Ops,Go,Expert,3\ne2,Bo\n")
-    root = Path(checkpoint_root(spark).removeprefix("file:"))
-    before = {*root.rglob("*")}
+    checkpoint_root(spark)  # sets the session's own checkpoint folder
+    own = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    monkeypatch.setattr(etl, "scratch_path", lambda spark, name: str(tmp_path / "scratch" / name))
+    before = {*own.rglob("rdd-*")}
     result = run_upload_etl(spark, {"in": str(tmp_path / "in.csv")}, str(tmp_path / "out"))
     assert (result.claims.count(), result.rejects.count(), result.uploads.count()) == (1, 1, 1)
-    assert {*root.rglob("*")} <= before
+    assert {*own.rglob("rdd-*")} <= before and not [*(tmp_path / "scratch").glob("*")]
 
 
 def test_batches_are_stored_as_cleaned_and_merged_when_read(spark, tmp_path):
