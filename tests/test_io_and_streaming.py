@@ -13,7 +13,7 @@ from talentlens.plans.etl import run_upload_etl
 from talentlens.plans.exports import export_gap_report
 from talentlens.schemas import CLAIMS_SCHEMA, RAW_CSV_SCHEMA, SKILL_RECORDS_SCHEMA
 from talentlens.session import checkpoint_root, scratch_path
-from talentlens.sources.csv_files import read_csv, read_raw_csv, write_csv
+from talentlens.sources.csv_files import read_csv, read_mixed_csv, read_raw_csv, write_csv
 from talentlens.streaming import claims_stream
 
 T0 = datetime.datetime(2025, 1, 6, 13, 0, 10, 123456)
@@ -176,3 +176,13 @@ def test_batches_are_stored_as_cleaned_and_merged_when_read(spark, tmp_path):
     sink(spark.createDataFrame(rows, SKILL_RECORDS_SCHEMA), 0)
     assert spark.read.parquet(f"{tmp_path}/changes/batch_id=0").count() == 2
     assert [(r.skill, r.years_experience) for r in claims_stream.read_claims_table(spark, str(tmp_path)).collect()] == [("GO", 5)]
+
+
+def test_mixed_uploads_are_named_without_a_shuffle(spark, tmp_path):
+    header = "employee_id,name,department,skill,proficiency,years_experience"
+    for name in ("a", "b"):
+        (tmp_path / f"{name}.csv").write_text(f"{header}\n{name},Ann,Ops,Go,Expert,3\n")
+    rows, _ = read_mixed_csv(spark, {f"upload {name}": str(tmp_path / f"{name}.csv") for name in ("a", "b")})
+    assert sorted((r.employee_id, r.source_file) for r in rows.collect()) == [("a", "upload a"), ("b", "upload b")]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
