@@ -63,8 +63,12 @@ def _list_values(spark: SparkSession, path: str, prefix: str) -> list[int]:
     return sorted(values)
 
 
-def _table_parts(spark: SparkSession, table_dir: str, upto: int | None, columns: list[str]) -> DataFrame | None:
-    """Rows of the newest base and the later change sets, unreduced, with ``columns`` only."""
+def _table_parts(spark: SparkSession, table_dir: str, upto: int | None,
+                 columns: list[str]) -> tuple[DataFrame | None, bool]:
+    """Rows of the newest base and the later change sets, unreduced, with ``columns`` only.
+
+    Also tells whether they have one row per key already, as a base without later changes does.
+    """
     bases = [b for b in _list_values(spark, f"{table_dir}/{BASE}", "upto") if upto is None or b <= upto]
     base_id = bases[-1] if bases else -1
     parts = []
@@ -76,11 +80,11 @@ def _table_parts(spark: SparkSession, table_dir: str, upto: int | None, columns:
         paths = [f"{table_dir}/{CHANGES}/batch_id={c}" for c in changes]
         parts.append(spark.read.parquet(*paths).select(*columns))
     if not parts:
-        return None
+        return None, True
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p)
-    return merged
+    return merged, not changes
 
 
 def read_claims_table(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
@@ -89,8 +93,10 @@ def read_claims_table(spark: SparkSession, table_dir: str, upto: int | None = No
     With ``upto``, only batches up to and including that id are read, which is
     the table as it stood after that batch.
     """
-    merged = _table_parts(spark, table_dir, upto, CLAIMS_COLUMNS)
-    return spark.createDataFrame([], CLAIMS_SCHEMA) if merged is None else deduplicate_claims(merged)
+    merged, keys_unique = _table_parts(spark, table_dir, upto, CLAIMS_COLUMNS)
+    if merged is None:
+        return spark.createDataFrame([], CLAIMS_SCHEMA)
+    return merged if keys_unique else deduplicate_claims(merged)
 
 
 def read_claim_scores(spark: SparkSession, table_dir: str, upto: int | None = None,
@@ -102,13 +108,13 @@ def read_claim_scores(spark: SparkSession, table_dir: str, upto: int | None = No
     is a hash aggregation rather than a sort of whole rows.
     """
     cols = ["employee_id", "skill", "proficiency_score", "years_experience"]
-    merged = _table_parts(spark, table_dir, upto, cols)
+    merged, keys_unique = _table_parts(spark, table_dir, upto, cols)
     if merged is None:
         return spark.createDataFrame([], "employee_id string, skill string, proficiency_score int, "
                                          "years_experience int")
     if skills is not None:
         merged = merged.join(skills, "skill", "left_semi")
-    return survivor_scores(merged)
+    return merged if keys_unique else survivor_scores(merged)
 
 
 @dataclass

@@ -178,6 +178,17 @@ def test_batches_are_stored_as_cleaned_and_merged_when_read(spark, tmp_path):
     assert [(r.skill, r.years_experience) for r in claims_stream.read_claims_table(spark, str(tmp_path)).collect()] == [("GO", 5)]
 
 
+def test_compacted_table_is_read_without_a_shuffle(spark, tmp_path):
+    """A compacted table has one row per key, so that reading it need not reduce it again."""
+    rows = [("e1", "Ann", "Ops", skill, "Expert", years, "f", None) for skill, years in (("Go", "3"), ("go ", "5"))]
+    claims_stream.ClaimsSink(str(tmp_path), compact_every=1)(spark.createDataFrame(rows, SKILL_RECORDS_SCHEMA), 0)
+    scores = claims_stream.read_claim_scores(spark, str(tmp_path))
+    assert [tuple(r) for r in scores.collect()] == [("e1", "GO", 4, 5)]
+    table = claims_stream.read_claims_table(spark, str(tmp_path))
+    assert [(r.skill, r.years_experience) for r in table.collect()] == [("GO", 5)]
+    assert not any("Exchange" in df._jdf.queryExecution().executedPlan().toString() for df in (scores, table))
+
+
 def test_mixed_uploads_are_named_without_a_shuffle(spark, tmp_path):
     header = "employee_id,name,department,skill,proficiency,years_experience"
     for name in ("a", "b"):
