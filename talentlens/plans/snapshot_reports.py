@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlens.functions.claims import is_dated_file, snapshot_date
 from talentlens.operators import snapshots, turnover
+from talentlens.operators.cleaning import prepare_claims
 from talentlens.plans.etl import raw_claims
 from talentlens.session import remove_folder, scratch_path, written
 
@@ -193,6 +195,17 @@ def _store_buckets(claims: DataFrame, path: str) -> str:
     return name
 
 
+def _upload_claims(raw: DataFrame, files: list[str], day: date | None) -> DataFrame:
+    """The claims of one snapshot, one row per (employee_id, skill).
+
+    A snapshot has few rows with equal keys. Reducing them before the shuffle would
+    sort all rows once more for little, so they are brought together first.
+    """
+    claims = prepare_claims(raw.where(F.col("source_file").isin(files))).select(
+        *[c for c in snapshots.CURRENT_SKILLS_COLUMNS if c != "snapshot_date"]).repartition("employee_id", "skill")
+    return snapshots.upsert_current_skills(None, claims.withColumn("snapshot_date", F.lit(day).cast("date")))
+
+
 def upsert_snapshots(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame:
     """Merge the dated snapshots in ``raw`` one after another into a current-skills table.
 
@@ -207,8 +220,7 @@ def upsert_snapshots(spark: SparkSession, raw: DataFrame, folder: str) -> DataFr
                .agg(F.collect_list("source_file").alias("files")).orderBy("day").collect())
     current = _store_buckets(snapshots.upsert_current_skills(None, snapshots.dated_claims(raw.limit(0))), f"{folder}/version-0")
     for version, upload in enumerate(uploads, 1):
-        claims = snapshots.dated_claims(raw.where(F.col("source_file").isin(upload["files"])))
-        merged = snapshots.merge_newer_claims(spark.table(current), snapshots.upsert_current_skills(None, claims))
+        merged = snapshots.merge_newer_claims(spark.table(current), _upload_claims(raw, upload["files"], upload["day"]))
         older, current = current, _store_buckets(merged, f"{folder}/version-{version}")
         spark.sql(f"DROP TABLE {older}")
         remove_folder(spark, f"{folder}/version-{version - 1}")

@@ -101,6 +101,13 @@ def test_stored_claims_are_not_moved_by_a_merge(spark, tmp_path):
     assert [p.name for p in (tmp_path / "current").iterdir() if p.is_dir()] != []
 
 
+def test_snapshot_rows_are_sorted_only_once_together(spark):
+    """The rows of a snapshot hardly share keys, so a sort before they are brought together gains nothing."""
+    claims = snapshot_reports._upload_claims(records(spark, UPLOADS[:1]), [UPLOADS[0][0]], datetime.date(2025, 1, 6))
+    plan = claims._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Sort" not in plan.split("Exchange hashpartitioning")[1]
+
+
 @pytest.mark.parametrize("job", [skill_reports.headline_metrics, snapshot_reports.department_trend, audit_reports.duplicate_claims])
 def test_claims_are_not_copied_for_each_count(spark, small_dir, job):
     plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
