@@ -113,3 +113,13 @@ def test_years_that_end_in_a_line_break_are_junk(spark):
 
     typed = spark.createDataFrame([("7",), ("7\n",), ("7.5",), ("7.5\n",)], "y string")
     assert [r[0] for r in typed.select(years_as_int("y")).collect()] == [7, None, 7, None]
+
+
+def sorts_before_shuffle(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(employee_id" in plan
+    return "Sort" in plan.rsplit("Exchange hashpartitioning(employee_id", 1)[1]
+
+
+def test_uploads_are_not_sorted_before_the_shuffle(spark, small_dir):
+    assert not sorts_before_shuffle(clean_skills(spark.read.parquet(f"{small_dir}/skill_records.parquet")))
