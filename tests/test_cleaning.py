@@ -5,6 +5,7 @@ from talentlens.operators.profiles import (
     skill_profile,
     skill_profile_rows,
 )
+from talentlens.plans.skill_reports import preview
 from talentlens.schemas import RAW_CSV_SCHEMA
 
 # Made-up raw claims that exercise each cleaning rule.
@@ -123,3 +124,7 @@ def sorts_before_shuffle(df):
 
 def test_uploads_are_not_sorted_before_the_shuffle(spark, small_dir):
     assert not sorts_before_shuffle(clean_skills(spark.read.parquet(f"{small_dir}/skill_records.parquet")))
+
+
+def test_preview_sorts_only_its_share_of_the_claims(spark, small_dir):
+    assert not sorts_before_shuffle(preview(spark, small_dir))
