@@ -58,7 +58,7 @@ def gap_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cleaned_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned claims written as headed CSV and read back with the declared schema."""
     path = scratch_path(spark, "skills_data_csv")
-    write_csv(clean_claims(spark, tables_dir), path)
+    write_csv(clean_claims(spark, tables_dir), path, compressed=True)
     return read_csv(spark, path, CLAIMS_SCHEMA)
 
 

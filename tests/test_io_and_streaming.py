@@ -29,6 +29,11 @@ def test_csv_round_trip_keeps_text_exactly(spark):
     write_csv(df, path)
     back = read_csv(spark, path, CLAIMS_SCHEMA)
     assert sorted(back.collect()) == sorted(df.collect())
+    packed = scratch_path(spark, "packed_csv_test")
+    write_csv(df, packed, compressed=True)
+    back = read_csv(spark, packed, CLAIMS_SCHEMA)
+    assert all(file.endswith(".csv.gz") for file in back.inputFiles())
+    assert sorted(back.collect()) == sorted(df.collect())
 
 
 def test_raw_csv_scan_keeps_spaces(spark):
