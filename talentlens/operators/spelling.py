@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talentlens.operators.cleaning import deduplicate_claims
+from talentlens.operators.cleaning import CLAIM_KEYS, deduplicate_claims
 from talentlens.operators.common import attach_scalars, shared
 
 MIN_LENGTH = 5
@@ -81,7 +81,10 @@ def _end_of_chains(found: DataFrame) -> DataFrame:
 
 
 def merge_spellings(claims: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Cleaned claims under the corrected names, still one row per employee and skill."""
+    """Cleaned claims under the corrected names, still one row per employee and skill.
+
+    Few rows share a key, so they are brought together before any are sorted.
+    """
     renamed = claims.join(corrections.select("skill", "correct_skill"), "skill", "left").withColumn(
         "skill", F.coalesce("correct_skill", "skill"))
-    return deduplicate_claims(renamed.select(*claims.columns))
+    return deduplicate_claims(renamed.select(*claims.columns).repartition(*CLAIM_KEYS))

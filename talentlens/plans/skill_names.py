@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from talentlens.operators import bundles, holders, spelling
-from talentlens.operators.common import shared
 from talentlens.plans.etl import clean_claims, scored_claims
-from talentlens.session import scratch_path
+from talentlens.session import scratch_path, written
 
 
 def run_spelling_merge(claims: DataFrame, output_path: str) -> DataFrame:
     """Write cleaned claims with misspelt skill names corrected; returns the corrections."""
-    claims = shared(claims)
-    corrections = spelling.spelling_corrections(claims)
+    # Stored as tables: claims take far less room than in a checkpoint, and a short
+    # list of corrections is known to be short, so that the claims are not shuffled to join it.
+    claims = written(claims, "claims_to_merge")
+    corrections = written(spelling.spelling_corrections(claims), "spelling_corrections")
     spelling.merge_spellings(claims, corrections).write.mode("overwrite").parquet(output_path)
     return corrections
 

@@ -67,3 +67,10 @@ def test_uploaded_names(spark, mid_dir, tmp_path):
 
 def test_no_claims(spark):
     assert spelling_corrections(spark.createDataFrame([], "employee_id string, skill string")).count() == 0
+
+
+def test_merged_claims_are_not_sorted_before_the_shuffle(spark):
+    claims = spark.createDataFrame([("e1", "KORVA", 2)], "employee_id string, skill string, proficiency_score int")
+    corrections = spark.createDataFrame([("KORVAA", "KORVA")], "skill string, correct_skill string")
+    plan = merge_spellings(claims, corrections.hint("broadcast"))._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan.rsplit("Exchange hashpartitioning(employee_id", 1)[1]
