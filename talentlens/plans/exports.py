@@ -13,7 +13,7 @@ from talentlens.plans.etl import clean_claims, department_claims, scored_claims
 from talentlens.plans.gap_reports import GAP_PRIORITY_SQL, current_staffing_targets
 from talentlens.plans.skill_model import run_skill_clustering
 from talentlens.schemas import CLAIMS_SCHEMA
-from talentlens.session import checkpointed, scratch_path
+from talentlens.session import checkpointed, scratch_path, written
 from talentlens.sources.csv_files import read_csv, read_json, write_csv, write_json
 
 GAP_EXPORT_HEADER = ["Skill", "Required", "Current", "Gap", "Priority"]
@@ -109,6 +109,7 @@ def write_site_data(pages: DataFrame, path: str) -> DataFrame:
 def dashboard_site_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard's data files for a tables folder, one per department and one for all, in scratch storage."""
     folder = scratch_path(spark, "dashboard_site")
-    claims = checkpointed(department_claims(spark, tables_dir))
+    # Read several times, a few columns each, which a table allows and a checkpoint doesn't.
+    claims = written(department_claims(spark, tables_dir).drop("proficiency"), "dashboard_claims")
     clusters = run_skill_clustering(spark, claims, f"{folder}/clustering").clusters
     return write_site_data(site.site_data(claims, clusters, current_staffing_targets(spark, tables_dir)), f"{folder}/site")
